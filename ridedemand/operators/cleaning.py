@@ -149,17 +149,15 @@ def birth_year_fill_value(trips: DataFrame, complete_rows: bool = True) -> DataF
     )
 
 
-def impute_birth_year(trips: DataFrame, fill: DataFrame) -> DataFrame:
-    """Trips with repaired birth years and nulls replaced by ``fill.fill_value``.
+def impute_birth_year(trips: DataFrame, fill_value: int | None) -> DataFrame:
+    """Trips with a start, birth years repaired and nulls replaced by ``fill_value``.
 
-    ``fill`` has one row, so the join is a one-row broadcast.
+    ``fill_value`` is the scalar from ``birth_year_fill_value``; it enters the
+    plan as a literal.
     """
-    one = F.broadcast(fill.select("fill_value"))
-    return (
-        trips.filter(F.col("start_ts").isNotNull())
-        .join(one, how="left")
-        .withColumn("birth", F.coalesce(repair_birth_year("birth"), F.col("fill_value")).cast("int"))
-        .drop("fill_value")
+    fill = F.lit(fill_value).cast("int")
+    return trips.filter(F.col("start_ts").isNotNull()).withColumn(
+        "birth", F.coalesce(repair_birth_year("birth"), fill).cast("int")
     )
 
 

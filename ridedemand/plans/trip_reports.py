@@ -155,3 +155,21 @@ def repeated_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips filed in a monthly file later than their start month."""
     return cleaning.late_filed_trips(_raw(spark, data_dir))
+
+
+def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed trips table: usable lines, header lines never kept."""
+    return cleaning.typed_trip_table(_raw(spark, data_dir))
+
+
+def run_trip_ingest(spark: SparkSession, trips_path: str, out_dir: str) -> dict:
+    """Standalone load: typed trips partitioned by year and month, quarantined lines
+    with their reason, and header lines dropped per file, all written under ``out_dir``."""
+    import os
+
+    raw = read_trip_records(spark, trips_path)
+    paths = {n: os.path.join(out_dir, n) for n in ("trips", "quarantine", "header_lines")}
+    cleaning.typed_trip_table(raw).write.mode("overwrite").partitionBy("year", "month").parquet(paths["trips"])
+    cleaning.quarantined_trip_lines(raw).write.mode("overwrite").parquet(paths["quarantine"])
+    cleaning.header_lines_per_file(raw).write.mode("overwrite").parquet(paths["header_lines"])
+    return {n: spark.read.parquet(p) for n, p in paths.items()}

@@ -64,3 +64,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def data_path(data_dir: str, table: str) -> str:
     """Path of table ``table`` stored as ``<data_dir>/<table>.parquet``."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file (not a folder) on Spark's filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())

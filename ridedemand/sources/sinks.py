@@ -9,8 +9,13 @@ way C does, so the numbers are formatted by a small Arrow-batched helper.
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from ridedemand.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=()) -> None:
     """Write ``df`` as a table; ``fmt`` is any Spark file format."""
@@ -20,7 +25,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     w.save(path)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _exp18(x: pd.Series) -> pd.Series:
     return x.map(lambda v: "nan" if v is None or pd.isna(v) else "%.18e" % v)
 

@@ -95,6 +95,7 @@ def typed_trips(raw: DataFrame, numbers_through_double: bool = True) -> DataFram
         read_double("end_lat").alias("end_lat_d"),
         read_double("end_lon").alias("end_lon_d"),
         to_int("bike_id").alias("bike"),
+        read_int("bike_id").alias("bike_int"),
         F.trim("user_type").alias("user_type_t"),
         read_number_int("birth_year").alias("birth"),
         to_int("gender").alias("gender_i"),
