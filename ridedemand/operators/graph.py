@@ -26,47 +26,60 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-9,
     max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
-    """``(node, score)`` for every node on an edge; scores sum to 1."""
-    checkpoint_root(edges.sparkSession)
+    """``(node, score)`` for every node on an edge; scores sum to 1.
+
+    The edge table is hash-partitioned by source once and cached; the rank
+    table comes out of the aggregate hash-partitioned by node with the same
+    partition count, so the join of an iteration needs no shuffle and each
+    iteration costs one exchange (the aggregate by destination).  Only nodes
+    with incoming trips are stored: every other node keeps the base value.
+    """
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
     out = e.groupBy("u").agg(F.sum("w").alias("out"))
     norm = e.join(out, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p"))
-    norm = norm.repartition("u").persist(StorageLevel.MEMORY_AND_DISK)
+    norm = norm.repartition(parts, "u").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
     nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
-    if n == 0:
-        norm.unpersist()
-        nodes.unpersist()
-        return nodes.select("node", F.lit(None).cast("double").alias("score"))
-    base = 1.0 / n
-    x = nodes.select("node", F.lit(base).alias("x")).checkpoint()
-    it = 0
     try:
+        if n == 0:
+            return spark.createDataFrame([], "node int, score double")
+        base = F.lit(1.0 / n)
+
+        def step(x):
+            joined = norm.join(x.withColumnRenamed("v", "u"), "u", "left")
+            return joined.groupBy("v").agg(
+                (base + F.lit(damping) * F.sum(F.col("p") * F.coalesce(F.col("x"), base))).alias("x")
+            )
+
+        x = step(norm.select(F.col("u").alias("v"), F.lit(None).cast("double").alias("x")).limit(0)).checkpoint()
+        it = 1
         while it < max_iter:
             prev = x
             for _ in range(check_every):
-                contrib = norm.join(x.withColumnRenamed("node", "u"), "u").groupBy("v").agg(
-                    F.sum(F.col("p") * F.col("x")).alias("c")
-                )
-                x = nodes.join(contrib.withColumnRenamed("v", "node"), "node", "left").select(
-                    "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
-                )
+                x = step(x)
                 it += 1
             x = x.checkpoint()
-            both = x.join(prev.withColumnRenamed("x", "x0"), "node")
-            tot = both.agg(F.sum("x").alias("s"), F.sum("x0").alias("s0")).first()
-            diff = both.agg(
-                F.sum(F.abs(F.col("x") / F.lit(tot["s"]) - F.col("x0") / F.lit(tot["s0"]))).alias("d")
-            ).first()["d"]
-            if diff < tol:
+            diff = x.join(prev.withColumnRenamed("x", "x0"), "v", "full").agg(
+                F.sum(F.abs(F.coalesce("x", base) - F.coalesce("x0", base))).alias("d"),
+                F.sum(F.coalesce("x", base)).alias("s"),
+            ).first()
+            missing = n - x.count()
+            total = diff["s"] + missing / n
+            if diff["d"] / total < tol:
                 break
-        total = x.agg(F.sum("x")).first()[0]
-        return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
+        full = nodes.join(x.withColumnRenamed("v", "node"), "node", "left").select(
+            "node", F.coalesce("x", base).alias("x")
+        )
+        total = full.agg(F.sum("x")).first()[0]
+        return full.select("node", (F.col("x") / F.lit(total)).alias("score"))
     finally:
         norm.unpersist()
         nodes.unpersist()

@@ -56,15 +56,21 @@ def weather_column_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_matrix_parts(obs: DataFrame, bucket_size: int = series.BUCKET_ROWS):
-    """Verdicts, kept-field masks and the clean matrix of parsed observations."""
+    """Verdicts, kept-field masks and the clean matrix of parsed observations.
+
+    Kept cells are filled as one long series per station and field, then put
+    back together per line.
+    """
     verdicts = screening.column_verdicts(screening.column_profile(obs))
     masks = screening.kept_masks(verdicts)
-    # The set of fields kept by any station is bounded by the table width.
-    kept_any = sorted({r.col for r in verdicts.filter(F.col("verdict") == "kept").select("col").distinct().collect()})
-    filled = series.fill_gaps(
-        obs, [f"f{k}" for k in kept_any], "row_idx", ("wx_station",), FILL_CODES, "halving", bucket_size
+    cells = screening.kept_cells(obs, masks)
+    filled = series.fill_gaps(cells, ["value"], "row_idx", ("wx_station", "col"), FILL_CODES, "halving", bucket_size)
+    matrix = screening.assemble_rows(filled)
+    # Lines without any kept field still get a row, with an empty array.
+    lines = obs.select("wx_station", "row_idx")
+    matrix = lines.join(matrix, ["wx_station", "row_idx"], "left").select(
+        "wx_station", "row_idx", F.coalesce("values", F.array().cast("array<double>")).alias("values")
     )
-    matrix = screening.keep_columns(filled, masks).select("wx_station", "row_idx", "values")
     return verdicts, masks, matrix
 
 
