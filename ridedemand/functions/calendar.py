@@ -22,35 +22,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
-
-
 def parse_trip_time(c: Column | str) -> Column:
     """Parse a raw trip time into ``timestamp_ntz``; other text gives null.
 
     Quotes and spaces around the value are removed first.  Seconds and their
     fraction are kept when present.  Header text, ``0000-00-00 00:00:00`` and
-    impossible dates such as ``2/30/2015`` all give null.
+    impossible dates such as ``2/30/2015`` all give null.  A value is checked
+    against the two layouts, and its digit groups are extracted in one pass
+    and bound once (through a one-element ``transform``), so every part reads
+    the same extraction.
     """
     s = clean_text(c)
-    us = F.try_make_timestamp_ntz(
-        _part(s, US_LAYOUT, 3).try_cast("int"),
-        _part(s, US_LAYOUT, 1).try_cast("int"),
-        _part(s, US_LAYOUT, 2).try_cast("int"),
-        _part(s, US_LAYOUT, 4).try_cast("int"),
-        _part(s, US_LAYOUT, 5).try_cast("int"),
-        F.coalesce(_part(s, US_LAYOUT, 6).try_cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)")),
-    )
-    iso = F.try_make_timestamp_ntz(
-        _part(s, ISO_LAYOUT, 1).try_cast("int"),
-        _part(s, ISO_LAYOUT, 2).try_cast("int"),
-        _part(s, ISO_LAYOUT, 3).try_cast("int"),
-        _part(s, ISO_LAYOUT, 4).try_cast("int"),
-        _part(s, ISO_LAYOUT, 5).try_cast("int"),
-        _part(s, ISO_LAYOUT, 6).try_cast("decimal(16,6)"),
-    )
-    return F.when(s.rlike(US_LAYOUT), us).when(s.rlike(ISO_LAYOUT), iso)
+    is_us = s.rlike(US_LAYOUT)
+    is_iso = s.rlike(ISO_LAYOUT)
+
+    def build(p):
+        def part(i):
+            return F.get(p, i).try_cast("int")
+
+        zero = F.lit(0).cast("decimal(16,6)")
+        us = F.try_make_timestamp_ntz(
+            part(2), part(0), part(1), part(3), part(4), F.coalesce(F.get(p, 5).try_cast("decimal(16,6)"), zero)
+        )
+        sec = F.when(F.size(p) > 6, F.concat(F.get(p, 5), F.lit("."), F.get(p, 6))).otherwise(F.get(p, 5))
+        iso = F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), sec.try_cast("decimal(16,6)"))
+        return F.when(is_us, us).otherwise(iso)
+
+    digits = F.array(F.regexp_extract_all(s, F.lit(r"(\d+)"), 1))
+    return F.when(is_us | is_iso, F.get(F.transform(digits, build), 0))
 
 
 def iso_week(c: Column | str) -> Column:

@@ -21,17 +21,26 @@ ROUTE_FEATURES = ("iso_week", "is_weekday", "trips")
 def fit_route_clusters(
     routes: DataFrame, features=ROUTE_FEATURES, k: int = 5, max_iter: int = 10, runs: int = 10, seed: int = 0
 ):
-    """Train k-means ``runs`` times with seeds ``seed .. seed+runs-1``; return the lowest-cost model."""
+    """Train k-means ``runs`` times with seeds ``seed .. seed+runs-1``; return the lowest-cost model.
+
+    The assembled points are persisted once and the restarts are submitted as
+    concurrent Spark jobs, so their iterations share the cluster instead of
+    queueing one after another.  Ties in cost go to the lower seed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     data = assemble_features(routes, list(features)).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best, best_cost = None, None
-        for r in range(runs):
+        data.count()
+
+        def fit(r):
             km = KMeans(k=k, maxIter=max_iter, initMode="random", seed=seed + r, featuresCol="features")
             model = km.fit(data)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best, best_cost = model, cost
-        return best
+            return model.summary.trainingCost, r, model
+
+        with ThreadPoolExecutor(max_workers=max(1, min(runs, 4))) as pool:
+            results = list(pool.map(fit, range(runs)))
+        return min(results, key=lambda t: (t[0], t[1]))[2]
     finally:
         data.unpersist()
 

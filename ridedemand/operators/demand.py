@@ -357,60 +357,46 @@ def station_directory(trips: DataFrame) -> DataFrame:
     """One entry per station id: latest name, usual coordinates, first and last use.
 
     Each trip gives two sightings (its start and its end station) dated by the
-    trip's start.  Coordinates of 0 count as unknown.
+    trip's start; both come out of one pass over the trips.  Coordinates of 0
+    count as unknown.  Sightings are first collapsed per (station, name,
+    coordinates), which is small, and the entry is built from that.
     """
     def _coord(c):
         return F.when(F.col(c) != 0, F.col(c))
 
-    start = trips.select(
-        F.col("start_id").alias("station_id"),
-        F.col("start_name").alias("name"),
-        _coord("start_lat_d").alias("lat"),
-        _coord("start_lon_d").alias("lon"),
-        F.col("start_ts").alias("ts"),
-        "is_header",
-    )
-    end = trips.select(
-        F.col("end_id").alias("station_id"),
-        F.col("end_name").alias("name"),
-        _coord("end_lat_d").alias("lat"),
-        _coord("end_lon_d").alias("lon"),
-        F.col("start_ts").alias("ts"),
-        "is_header",
-    )
-    seen = start.unionByName(end).filter(
-        ~F.col("is_header") & F.col("station_id").isNotNull() & F.col("ts").isNotNull()
-    )
-    # First step: one row per station, name and coordinate pair.
+    def sighting(prefix):
+        return F.struct(
+            F.col(f"{prefix}_id").alias("station_id"),
+            F.col(f"{prefix}_name").alias("name"),
+            _coord(f"{prefix}_lat_d").alias("lat"),
+            _coord(f"{prefix}_lon_d").alias("lon"),
+        )
+
+    seen = trips.filter(~F.col("is_header") & F.col("start_ts").isNotNull()).select(
+        F.col("start_ts").alias("ts"), F.inline(F.array(sighting("start"), sighting("end")))
+    ).filter(F.col("station_id").isNotNull())
     grouped = seen.groupBy("station_id", "name", "lat", "lon").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
-    names = grouped.groupBy("station_id", "name").agg(F.max("last").alias("last"))
+    ids = grouped.groupBy("station_id").agg(
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.max(F.when(F.col("name").isNotNull(), F.struct("last", "name"))).getField("name").alias("name"),
+        F.count_distinct("name").alias("names"),
+    )
     pairs = (
         grouped.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("station_id", "lat", "lon")
         .agg(F.sum("n").alias("n"))
+        .groupBy("station_id")
+        .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "lat", "lon")).alias("p"))
     )
-    ids = grouped.groupBy("station_id").agg(
-        F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
-    )
-    name_pick = names.filter(F.col("name").isNotNull()).groupBy("station_id").agg(
-        F.max(F.struct("last", "name")).getField("name").alias("name"),
-        F.count(F.lit(1)).alias("names"),
-    )
-    pair_pick = pairs.groupBy("station_id").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), "lat", "lon")).alias("p")
-    )
-    return (
-        ids.join(name_pick, "station_id", "left")
-        .join(pair_pick, "station_id", "left")
-        .select(
-            "station_id",
-            "name",
-            F.coalesce("names", F.lit(0)).cast("long").alias("names"),
-            F.col("p.lat").alias("lat"),
-            F.col("p.lon").alias("lon"),
-            "first_seen",
-            "last_seen",
-        )
+    return ids.join(pairs, "station_id", "left").select(
+        "station_id",
+        "name",
+        F.col("names").cast("long").alias("names"),
+        F.col("p.lat").alias("lat"),
+        F.col("p.lon").alias("lon"),
+        "first_seen",
+        "last_seen",
     )

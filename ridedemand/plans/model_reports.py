@@ -13,7 +13,7 @@ from ridedemand.operators import approx, clustering, demand, graph, metrics, reg
 from ridedemand.operators.cleaning import birth_year_fill_value, impute_birth_year
 from ridedemand.plans.trip_reports import _trips
 from ridedemand.plans.weather_reports import daily_weather_features
-from ridedemand.session import data_path, run_folder
+from ridedemand.session import checkpoint_root, data_path, run_folder
 from ridedemand.sources.trips import read_trip_records, typed_trips
 
 FEATURES = ("iso_week", "is_weekday")
@@ -24,6 +24,16 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.station_daily_demand(_trips(spark, data_dir)).withColumn("label", F.col("demand").cast("double"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write a reused intermediate (station-day sized) to the checkpoint folder once.
+
+    The reliable checkpoint survives executor loss and keeps the trip scan
+    from running again for each consumer.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # Demand split and the single-station model ---------------------------------
 
 def demand_train_test_split(spark: SparkSession, data_dir: str, station_id: int = 320, seed: int = 11) -> DataFrame:
@@ -37,7 +47,7 @@ def station_glm_predictions(trips: DataFrame, station_id: int = 320, seed: int =
     """Test-day predictions of the ridge GLM fitted on one station's training days."""
     days = demand.filter_station(demand.station_daily_demand(trips), station_id, drop=False)
     days = days.withColumn("label", F.col("demand").cast("double")).withColumn("station", F.col("station_id"))
-    labelled = regression.split_label(days, (0.6, 0.4), seed, ("station", "trip_date"))
+    labelled = _materialized(regression.split_label(days, (0.6, 0.4), seed, ("station", "trip_date")))
     data = regression.assemble_features(labelled, list(FEATURES))
     model = regression.fit_demand_glm(data.filter(F.col("split") == "train"), reg_param, 10)
     scored = regression.predict_demand(model, data.filter(F.col("split") == "test"))
@@ -76,7 +86,7 @@ def _per_station_models(daily: DataFrame, features=FEATURES) -> DataFrame:
 
 def per_station_glm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge model of week and weekday per start station, with in-sample MAE."""
-    daily = _daily(spark, data_dir)
+    daily = _materialized(_daily(spark, data_dir))
     models = _per_station_models(daily)
     scored = regression.score_by_group(daily, models, ["station_id"], list(FEATURES))
     mae = scored.groupBy("station_id").agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"))
@@ -92,7 +102,7 @@ def per_station_glm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_glm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station-day scored by its station's ridge model."""
-    daily = _daily(spark, data_dir)
+    daily = _materialized(_daily(spark, data_dir))
     scored = regression.score_by_group(daily, _per_station_models(daily), ["station_id"], list(FEATURES))
     return scored.select("station_id", "trip_date", "label", "prediction")
 
@@ -146,9 +156,9 @@ def temperature_band_demand(spark: SparkSession, data_dir: str, width: int = 5)
 
 def glm_weather_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, in-sample normalized error without and with daily temperature and rain."""
-    daily = _with_weather(_daily(spark, data_dir), _city(spark, data_dir)).filter(
+    daily = _materialized(_with_weather(_daily(spark, data_dir), _city(spark, data_dir)).filter(
         F.col("temp_c").isNotNull() & F.col("rain_mm").isNotNull()
-    )
+    ))
     key = ["station_id"]
     plain = regression.score_by_group(daily, _per_station_models(daily, FEATURES), key, list(FEATURES), "p0")
     both = regression.score_by_group(plain, _per_station_models(daily, WEATHER_FEATURES), key, list(WEATHER_FEATURES), "p1")

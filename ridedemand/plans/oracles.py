@@ -481,6 +481,47 @@ STREAMING_ROUTE_DAILY_COUNTS_SQL = "WITH " + DEPARTURES_CTE + """
 SELECT start_id AS start_station_id, end_id AS end_station_id, CAST(start_ts AS DATE) AS trip_date, count(*) AS trips
 FROM deps WHERE end_id IS NOT NULL GROUP BY 1, 2, 3"""
 
+STATION_DIRECTORY_SQL = "WITH " + TRIPS_CTE + """,
+seen AS (
+  SELECT start_ts AS ts, start_id AS station_id, start_name AS name,
+         CASE WHEN start_lat_d <> 0 THEN start_lat_d END AS lat, CASE WHEN start_lon_d <> 0 THEN start_lon_d END AS lon
+  FROM trips WHERE NOT is_header AND start_ts IS NOT NULL
+  UNION ALL
+  SELECT start_ts, end_id, end_name, CASE WHEN end_lat_d <> 0 THEN end_lat_d END, CASE WHEN end_lon_d <> 0 THEN end_lon_d END
+  FROM trips WHERE NOT is_header AND start_ts IS NOT NULL),
+s AS (SELECT * FROM seen WHERE station_id IS NOT NULL),
+ids AS (SELECT station_id, min(ts) AS first_seen, max(ts) AS last_seen,
+               max_by(name, struct_pack(t := ts, nm := name)) FILTER (WHERE name IS NOT NULL) AS name,
+               count(DISTINCT name) AS names FROM s GROUP BY 1),
+p AS (SELECT station_id, lat, lon, count(*) AS n FROM s WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL),
+pp AS (SELECT station_id, min_by(lat, struct_pack(a := -n, b := lat, c := lon)) AS lat,
+              min_by(lon, struct_pack(a := -n, b := lat, c := lon)) AS lon FROM p GROUP BY 1)
+SELECT ids.station_id, name, names, pp.lat, pp.lon, first_seen, last_seen FROM ids LEFT JOIN pp USING (station_id)"""
+
+TRIP_INGEST_SQL = "WITH " + TRIPS_CTE + """
+SELECT file_name, duration_s AS trip_duration, start_ts AS start_time, stop_ts AS stop_time, start_id AS start_station_id,
+       start_name AS start_station_name, start_lat_d AS start_lat, start_lon_d AS start_lon, end_id AS end_station_id,
+       end_name AS end_station_name, end_lat_d AS end_lat, end_lon_d AS end_lon, bike AS bike_id, user_type_t AS user_type,
+       birth AS birth_year, gender_i AS gender, CAST(year(start_ts) AS INTEGER) AS year, CAST(month(start_ts) AS INTEGER) AS month
+FROM trips WHERE start_ts IS NOT NULL AND start_id IS NOT NULL"""
+
+TRIP_STREAM_INGEST_SQL = "WITH " + TRIPS_CTE + """
+SELECT file_name, start_ts AS start_time, start_id AS start_station_id, end_id AS end_station_id, duration_s AS trip_duration,
+       bike AS bike_id, birth AS birth_year, gender_i AS gender
+FROM trips WHERE start_ts IS NOT NULL AND start_id IS NOT NULL"""
+
+TRIP_CALENDAR_PARTS_SQL = "WITH " + TRIPS_CTE + """
+SELECT file_name, start_time AS start_raw, start_ts, CAST(year(start_ts) AS INTEGER) AS year,
+       CAST(month(start_ts) AS INTEGER) AS month, CAST(day(start_ts) AS INTEGER) AS day, CAST(hour(start_ts) AS INTEGER) AS hour,
+       CAST(minute(start_ts) AS INTEGER) AS minute, CAST(weekofyear(start_ts) AS INTEGER) AS iso_week,
+       CAST(isodow(start_ts) < 6 AS INTEGER) AS is_weekday
+FROM trips"""
+
+WEATHER_INGEST_SQL = f"""WITH w AS (SELECT wx_station, row_idx, line, {_wfield(3)} AS f3 FROM weather_lines)
+SELECT wx_station, row_idx, {_numdate('f3')} AS obs_date,
+       [{', '.join(_wfield(k) for k in range(48))}] AS values
+FROM w"""
+
 ORACLE_SQL: dict[str, str] = {
     "station_daily_demand": STATION_DAILY_DEMAND_SQL,
     "station_daily_demand_merge": STATION_DAILY_DEMAND_SQL,
@@ -536,4 +577,9 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_weather_profile": MONTHLY_WEATHER_PROFILE_SQL,
     "streaming_station_hourly_demand": STREAMING_STATION_HOURLY_DEMAND_SQL,
     "streaming_route_daily_counts": STREAMING_ROUTE_DAILY_COUNTS_SQL,
+    "station_directory": STATION_DIRECTORY_SQL,
+    "trip_ingest": TRIP_INGEST_SQL,
+    "trip_stream_ingest": TRIP_STREAM_INGEST_SQL,
+    "trip_calendar_parts": TRIP_CALENDAR_PARTS_SQL,
+    "weather_ingest": WEATHER_INGEST_SQL,
 }
