@@ -17,25 +17,24 @@ def read_prediction_rows(spark: SparkSession, path: str) -> DataFrame:
 def read_prediction_csv(spark: SparkSession, path: str, run_id: int, model_name: str) -> DataFrame:
     """Read one run's folder of prediction CSV files into prediction rows.
 
-    Only files ending in ``csv`` are read; each file's name becomes
-    ``file_name``.  ``row_no`` numbers data rows per file from 0.
+    Only files ending in ``csv`` are read; columns bind by header name
+    (``label``, ``prediction`` and, when present, ``features``), each file's
+    name becomes ``file_name`` and ``row_no`` numbers data rows per file from 0.
     """
     from pyspark.sql import Window
 
-    schema = T.StructType(
-        [
-            T.StructField("features", T.StringType()),
-            T.StructField("label", T.DoubleType()),
-            T.StructField("prediction", T.DoubleType()),
-        ]
-    )
-    df = spark.read.csv(path, header=True, schema=schema, pathGlobFilter="*csv", enforceSchema=False)
+    df = spark.read.csv(path, header=True, pathGlobFilter="*csv")
+    feats = F.col("features") if "features" in df.columns else F.lit(None).cast("string")
     df = df.select(
-        "*",
+        feats.alias("features"),
+        F.trim("label").try_cast("double").alias("label"),
+        F.trim("prediction").try_cast("double").alias("prediction"),
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    w = Window.partitionBy("file_name").orderBy("_mid")
+    # One small file is one split; the id follows the line order inside it.
+    w = Window.partitionBy("file_name").orderBy("_blk", "_mid")
     return df.select(
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(model_name).alias("model_name"),

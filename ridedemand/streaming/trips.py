@@ -20,9 +20,12 @@ from ridedemand.streaming.sources import event_time, line_stream, wall_clock
 
 TRIP_LINE_SCHEMA = "file_name string, " + ", ".join(f"{f} string" for f in TRIP_FIELDS)
 
-# Trips may be filed up to three months after they start; state for an
-# event-time window is kept this long past the newest start seen.
-LATE_ALLOWANCE = "100 days"
+# Lines may arrive in any order, months after the trip started, and every one
+# must be counted, so the hourly job keeps its (station, hour) state without a
+# watermark by default: the state is bounded by stations x hours of calendar,
+# not by the number of trips.  Passing an allowance such as "100 days" bounds
+# the state further, at the price of dropping lines that arrive later.
+LATE_ALLOWANCE = None
 
 
 def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -119,15 +122,16 @@ def _replace_writer(spark: SparkSession, agg: DataFrame, table: str, keys, parti
 
 
 def start_station_hourly_demand(
-    spark: SparkSession, source: str, table: str, late_allowance: str = LATE_ALLOWANCE, max_files_per_trigger=None
+    spark: SparkSession, source: str, table: str, late_allowance: str | None = LATE_ALLOWANCE, max_files_per_trigger=None
 ):
     """Departures per start station and clock hour, kept current in ``table``."""
     t = typed_trips(trip_stream(spark, source, max_files_per_trigger))
     t = t.filter(F.col("start_ts").isNotNull() & F.col("start_id").isNotNull())
     t = t.select(F.col("start_id").alias("station_id"), event_time("start_ts").alias("et"))
+    if late_allowance:
+        t = t.withWatermark("et", late_allowance)
     agg = (
-        t.withWatermark("et", late_allowance)
-        .groupBy("station_id", F.window("et", "1 hour"))
+        t.groupBy("station_id", F.window("et", "1 hour"))
         .agg(F.count(F.lit(1)).alias("trips"))
         .select("station_id", wall_clock(F.col("window.start")).alias("window_start"), "trips")
     )
