@@ -295,3 +295,96 @@ def birth_year_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = impute_birth_year(trips, row["fill_value"])
     filled.write.mode("overwrite").parquet(run_folder(spark, "birth_year_impute"))
     return summary
+
+
+# Growth and forecasts -------------------------------------------------------------
+
+def neighbourhood_growth(spark: SparkSession, data_dir: str, cell_deg: float = 0.01, min_months: int = 12) -> DataFrame:
+    """Neighbourhoods ranked by the growth of their station demand.
+
+    A neighbourhood is a grid cell of ``cell_deg`` degrees (about 1 km) around
+    the stations' usual coordinates.  Each cell's monthly departures are
+    fitted with a least-squares trend; ``growth_per_year`` is the trend over
+    twelve months relative to the cell's mean monthly departures, so busy and
+    quiet cells compare.  Cells with fewer than ``min_months`` months of
+    departures are left out; rank 1 is the fastest-growing cell.
+    """
+    trips = _trips(spark, data_dir)
+    stations = demand.station_directory(trips).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    cells = stations.select(
+        "station_id",
+        (F.floor(F.col("lat") / cell_deg) * cell_deg).alias("cell_lat"),
+        (F.floor(F.col("lon") / cell_deg) * cell_deg).alias("cell_lon"),
+        "first_seen",
+    )
+    monthly = (
+        demand.departures(trips)
+        .groupBy(F.col("start_id").alias("station_id"), (F.year("start_ts") * 12 + F.month("start_ts") - 1).alias("m"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    per_cell = monthly.join(cells, "station_id").groupBy("cell_lat", "cell_lon", "m").agg(F.sum("trips").alias("trips"))
+    trend = per_cell.groupBy("cell_lat", "cell_lon").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.avg("trips").alias("mean_monthly_trips"),
+        F.try_divide(F.covar_pop("m", "trips"), F.var_pop("m")).alias("slope"),
+    )
+    counts = cells.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("stations"))
+    out = trend.filter(F.col("months") >= min_months).join(counts, ["cell_lat", "cell_lon"]).withColumn(
+        "growth_per_year", F.try_divide(F.col("slope") * 12, F.col("mean_monthly_trips"))
+    )
+    from pyspark.sql import Window
+
+    ranked = out.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("growth_per_year").desc_nulls_last(), "cell_lat", "cell_lon"))
+    )
+    return ranked.select(
+        F.round("cell_lat", 6).alias("cell_lat"), F.round("cell_lon", 6).alias("cell_lon"), "stations", "months",
+        "mean_monthly_trips", "growth_per_year", F.col("rank").cast("int").alias("rank"),
+    )
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-week departures per station from last week's demand and the weather.
+
+    Weeks run Monday to Sunday.  Per station, a ridge model (regParam 0.3)
+    relates a week's departures to the previous week's departures (0 when
+    there were none) and the week's mean city temperature and rain.  The
+    forecast is for the week after the station's last active week, using that
+    week's departures and the mean weather of the same ISO week in past years.
+    The weekly and weather tables are aggregate-sized (stations x weeks).
+    """
+    trips = _trips(spark, data_dir)
+    week = F.date_trunc("week", "start_ts").cast("date")
+    weekly = demand.departures(trips).groupBy(F.col("start_id").alias("station_id"), week.alias("week")).agg(
+        F.count(F.lit(1)).cast("double").alias("trips")
+    )
+    city = _city(spark, data_dir)
+    wk_weather = city.groupBy(F.date_trunc("week", "obs_date").cast("date").alias("week")).agg(
+        F.avg("temp_c").alias("temp_c"), F.avg("rain_mm").alias("rain_mm")
+    )
+    clim = city.groupBy(F.weekofyear("obs_date").alias("iso_week")).agg(
+        F.avg("temp_c").alias("temp_c"), F.avg("rain_mm").alias("rain_mm")
+    )
+    prev = weekly.select("station_id", F.date_add("week", 7).alias("week"), F.col("trips").alias("prev_trips"))
+    rows = (
+        weekly.join(prev, ["station_id", "week"], "left")
+        .withColumn("prev_trips", F.coalesce("prev_trips", F.lit(0.0)))
+        .join(F.broadcast(wk_weather), "week", "inner")
+        .filter(F.col("temp_c").isNotNull() & F.col("rain_mm").isNotNull())
+    )
+    rows = _materialized(rows)
+    feats = ["prev_trips", "temp_c", "rain_mm"]
+    models = regression.fit_ridge_by_group(rows, ["station_id"], feats, "trips", 0.3)
+    last = weekly.groupBy("station_id").agg(F.max_by(F.struct("week", "trips"), "week").alias("l"))
+    nxt = last.select(
+        "station_id",
+        F.col("l.week").alias("last_week"),
+        F.col("l.trips").alias("prev_trips"),
+        F.date_add(F.col("l.week"), 7).alias("forecast_week"),
+    ).withColumn("iso_week", F.weekofyear("forecast_week"))
+    nxt = nxt.join(F.broadcast(clim), "iso_week", "left")
+    scored = regression.score_by_group(nxt, models, ["station_id"], feats, "forecast_trips")
+    return scored.select(
+        "station_id", "last_week", F.col("prev_trips").cast("long").alias("last_week_trips"), "forecast_week",
+        F.greatest(F.col("forecast_trips"), F.lit(0.0)).alias("forecast_trips"),
+    )
