@@ -227,3 +227,15 @@ def quarantined_trip_lines(raw: DataFrame) -> DataFrame:
 def header_lines_per_file(raw: DataFrame) -> DataFrame:
     """Header lines dropped, per trip file."""
     return raw.groupBy("file_name").agg(F.count_if(is_header_line("start_time")).alias("header_lines"))
+
+
+def impute_mean(df: DataFrame, col: str, complete_rows: bool = True) -> DataFrame:
+    """Fill nulls of ``col`` with its mean, cast to the column's type (an int mean truncates).
+
+    With ``complete_rows`` the mean is over rows without any null field, else
+    over all non-null values.  The mean is one aggregate, fetched as a scalar.
+    """
+    base = df.na.drop() if complete_rows else df.filter(F.col(col).isNotNull())
+    mean = base.agg(F.avg(col)).first()[0]
+    dtype = df.schema[col].dataType
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(mean).try_cast(dtype)))

@@ -16,6 +16,21 @@ from pyspark.sql import functions as F
 from ridedemand.operators.regression import assemble_features
 
 ROUTE_FEATURES = ("iso_week", "is_weekday", "trips")
+POINT_PARTITIONS = 4
+
+
+class PointCentres:
+    """A k-means result with one centre per distinct point (at most k of them)."""
+
+    class _Summary:
+        trainingCost = 0.0
+
+    def __init__(self, centres):
+        self._centres = centres
+        self.summary = self._Summary()
+
+    def clusterCenters(self):
+        return self._centres
 
 
 def fit_route_clusters(
@@ -23,22 +38,36 @@ def fit_route_clusters(
 ):
     """Train k-means ``runs`` times with seeds ``seed .. seed+runs-1``; return the lowest-cost model.
 
-    The assembled points are persisted once and the restarts are submitted as
-    concurrent Spark jobs, so their iterations share the cluster instead of
-    queueing one after another.  Ties in cost go to the lower seed.
+    Route-period points repeat heavily (ISO week, weekday flag and a small
+    trip count), so training runs on the distinct points weighted by how many
+    rows share them: the k-means objective and its minimisers are the same,
+    and the training set is bounded by the number of distinct points however
+    many rows there are.  The weighted points are persisted once and the
+    restarts are submitted as concurrent Spark jobs.  Ties in cost go to the
+    lower seed.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    data = assemble_features(routes, list(features)).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    cols = list(features)
+    points = routes.groupBy(*[F.col(c).cast("double").alias(c) for c in cols]).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    # Distinct points are few (bounded by weeks x flags x trip counts), so a
+    # handful of partitions keeps per-iteration task overhead low.
+    data = assemble_features(points, cols).select("features", "weight").coalesce(POINT_PARTITIONS)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        data.count()
+        n_points = data.count()
+        if n_points <= k:
+            # As many centres as distinct points: each point is its own centre (cost 0).
+            return PointCentres([list(map(float, r.features)) for r in data.select("features").collect()])
 
         def fit(r):
-            km = KMeans(k=k, maxIter=max_iter, initMode="random", seed=seed + r, featuresCol="features")
+            km = KMeans(k=k, maxIter=max_iter, initMode="random", seed=seed + r, featuresCol="features", weightCol="weight")
             model = km.fit(data)
             return model.summary.trainingCost, r, model
 
-        with ThreadPoolExecutor(max_workers=max(1, min(runs, 4))) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, runs)) as pool:
             results = list(pool.map(fit, range(runs)))
         return min(results, key=lambda t: (t[0], t[1]))[2]
     finally:

@@ -94,8 +94,8 @@ def monthly_trip_counts(trips: DataFrame) -> DataFrame:
 def average_monthly_demand(trips: DataFrame, divisors: dict | None = None) -> DataFrame:
     """Trips per month of year over the number of years in which that month has trips.
 
-    ``divisors`` maps month to a fixed divisor instead (the original charts
-    divided January-June by 3 and July-December by 4).
+    ``divisors`` maps month to a fixed divisor instead (for example 3 for
+    January-June and 4 for July-December when those counts of years are known).
     """
     spark = trips.sparkSession
     ym = (

@@ -1,7 +1,7 @@
 """Demand regression: features, reproducible splits and ridge-penalised Gaussian models.
 
 ``fit_demand_glm`` trains one Spark ML ``GeneralizedLinearRegression`` (Gaussian
-family, identity link, L2 penalty), the model the station study used.  Fitting
+family, identity link, L2 penalty) for one station.  Fitting
 one model per station that way would need one Spark job per station, so
 ``fit_ridge_by_group`` fits every group at once: Spark aggregates each group's
 covariances in one pass, and a small NumPy solve per group applies the

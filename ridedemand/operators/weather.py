@@ -47,7 +47,7 @@ def daily_weather(filled: DataFrame) -> DataFrame:
 
 
 def daily_weather_runs(filled: DataFrame, bucket_size: int = BUCKET_ROWS) -> DataFrame:
-    """Daily weather as the original script computed it.
+    """Daily weather by runs of readings, the run-based rollup.
 
     Days are runs of equal day of month in file order; the first reading of
     every run but the very first is left out of the means, so a one-reading

@@ -177,7 +177,12 @@ def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_clusters(routes: DataFrame, k: int = 5, features=clustering.ROUTE_FEATURES, runs: int = 10):
-    """The best k-means model's ordered centres and the rows assigned to them."""
+    """The best k-means model's ordered centres and the rows assigned to them.
+
+    The route-period table is written to the checkpoint folder once, since
+    training and assignment both read it.
+    """
+    routes = _materialized(routes)
     model = clustering.fit_route_clusters(routes, features, k, 10, runs, 0)
     order = [f for f in ("trips", "iso_week", "is_weekday") if f in features]
     centres = clustering.ordered_centres(model, features, order)

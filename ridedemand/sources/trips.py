@@ -107,3 +107,23 @@ def counted_departures(raw: DataFrame) -> DataFrame:
     """Typed trips with a usable start time and start station id."""
     t = typed_trips(raw)
     return t.filter(F.col("start_ts").isNotNull() & F.col("start_id").isNotNull())
+
+
+def project_trips(df: DataFrame, cols=("start_time", "start_station_id")) -> DataFrame:
+    """Keep only the named trip fields (plus ``file_name`` when present)."""
+    keep = (["file_name"] if "file_name" in df.columns else []) + list(cols)
+    return df.select(*keep)
+
+
+def cast_trips(raw: DataFrame) -> DataFrame:
+    """Typed trip fields under their file names; bad text gives null, never an error."""
+    t = typed_trips(raw)
+    return t.select(
+        "file_name", F.col("duration_s").alias("trip_duration"), F.col("start_ts").alias("start_time"),
+        F.col("stop_ts").alias("stop_time"), F.col("start_id").alias("start_station_id"),
+        F.col("start_name").alias("start_station_name"), F.col("start_lat_d").alias("start_lat"),
+        F.col("start_lon_d").alias("start_lon"), F.col("end_id").alias("end_station_id"),
+        F.col("end_name").alias("end_station_name"), F.col("end_lat_d").alias("end_lat"),
+        F.col("end_lon_d").alias("end_lon"), F.col("bike").alias("bike_id"), F.col("user_type_t").alias("user_type"),
+        F.col("birth").alias("birth_year"), F.col("gender_i").alias("gender"),
+    )

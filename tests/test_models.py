@@ -137,3 +137,35 @@ def test_approx_distinct_and_quantiles_within_bounds(spark):
         rank = int(np.ceil(p * n))
         lo, hi = np.searchsorted(durs, v, "left") + 1, np.searchsorted(durs, v, "right")
         assert v in durs and lo - 0.01 * n <= rank <= hi + 0.01 * n
+
+
+def test_weighted_kmeans_matches_row_cost(spark):
+    rows = [(w, d, t) for w, d, t in [(1, 1, 1)] * 30 + [(20, 0, 2)] * 20 + [(40, 1, 9)] * 5 + [(52, 0, 30)] * 2]
+    df = spark.createDataFrame(rows, "iso_week int, is_weekday int, trips long")
+    model = clustering.fit_route_clusters(df, clustering.ROUTE_FEATURES, 3, 10, 3, 0)
+    centres = clustering.ordered_centres(model)
+    assigned = clustering.assign_clusters(df, centres).collect()
+    cost = sum(sum((getattr(r, f) - centres[r.cluster][i]) ** 2 for i, f in enumerate(clustering.ROUTE_FEATURES)) for r in assigned)
+    assert cost == pytest.approx(model.summary.trainingCost, rel=1e-9, abs=1e-9)
+
+
+def test_named_linalg_entry_points(spark):
+    rng = np.random.default_rng(2)
+    a = rng.normal(size=(50, 3))
+    df = spark.createDataFrame([tuple(float(x) for x in r) for r in a], "x double, y double, z double")
+    sv = [r.singular_value for r in linalg_svd(df).orderBy("rank").collect()]
+    assert sv == pytest.approx(list(np.linalg.svd(a, compute_uv=False)), rel=1e-10)
+    corr = {(r.col_a, r.col_b): r.corr for r in linalg_corr(df).collect()}
+    assert corr[("x", "y")] == pytest.approx(np.corrcoef(a.T)[0, 1], rel=1e-10)
+
+
+def linalg_svd(df):
+    from ridedemand.operators.linalg import svd
+
+    return svd(df, ["x", "y", "z"])
+
+
+def linalg_corr(df):
+    from ridedemand.operators.linalg import correlation_matrix
+
+    return correlation_matrix(df, ["x", "y", "z"])
