@@ -23,6 +23,7 @@ from ridedemand.sources.weather import (
     parse_daily_weather_lines,
     parse_weather_lines,
     read_daily_weather_lines,
+    read_observations,
     read_weather_lines,
 )
 
@@ -104,13 +105,16 @@ def weather_svd_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return linalg.right_singular_vectors(decomp, masks)
 
 
-def run_weather_cleaning(spark: SparkSession, lines_path: str, out_dir: str) -> dict:
+def run_weather_cleaning(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False) -> dict:
     """Standalone cleaning job: read observation lines, write every product.
 
-    Writes ``verdicts``, ``clean_matrix``, ``correlation`` and
-    ``singular_values`` under ``out_dir`` and returns them read back.
+    ``lines_path`` is a Parquet table of lines or, with ``text``, a folder of
+    headerless station text files (one file per weather station).  Writes
+    ``verdicts``, ``clean_matrix``, ``correlation`` and ``singular_values``
+    under ``out_dir`` and returns them read back.
     """
-    obs = parse_weather_lines(read_weather_lines(spark, lines_path))
+    lines = read_observations(spark, lines_path) if text else read_weather_lines(spark, lines_path)
+    obs = parse_weather_lines(lines)
     verdicts, masks, matrix = clean_matrix_parts(obs)
     paths = {name: os.path.join(out_dir, name) for name in ("verdicts", "clean_matrix", "correlation", "singular_values")}
     verdicts.write.mode("overwrite").parquet(paths["verdicts"])
@@ -161,6 +165,27 @@ def daily_weather_singular_values(spark: SparkSession, data_dir: str) -> DataFra
     return linalg.singular_values(linalg.station_decompositions(linalg.station_factors(m)))
 
 
+def run_daily_weather(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False) -> dict:
+    """Standalone daily job: daily temperature and rain per station, and its singular values.
+
+    Writes ``daily`` (Parquet) and ``singular_values`` under ``out_dir``.
+    """
+    from ridedemand.functions.calendar import encode_numeric_date
+
+    lines = read_observations(spark, lines_path) if text else read_weather_lines(spark, lines_path)
+    daily = weather.daily_weather(weather.filled_weather(parse_weather_lines(lines)))
+    paths = {n: os.path.join(out_dir, n) for n in ("daily", "singular_values")}
+    daily.write.mode("overwrite").partitionBy("wx_station").parquet(paths["daily"])
+    stored = spark.read.parquet(paths["daily"])
+    m = stored.select(
+        "wx_station", F.array(encode_numeric_date("obs_date"), F.col("temp_c"), F.col("rain_mm")).alias("values")
+    )
+    linalg.singular_values(linalg.station_decompositions(linalg.station_factors(m))).write.mode("overwrite").parquet(
+        paths["singular_values"]
+    )
+    return {n: spark.read.parquet(p) for n, p in paths.items()}
+
+
 def daily_weather_reference_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather as first computed: runs of equal day of month, later runs' first reading skipped."""
     return weather.daily_weather_runs(weather.filled_weather(_obs(spark, data_dir)))
@@ -239,9 +264,14 @@ def main(argv=None) -> None:
     ap = argparse.ArgumentParser(description="Screen, fill and decompose raw weather observation lines.")
     ap.add_argument("lines_path", help="Parquet folder of weather lines (wx_station, row_idx, line)")
     ap.add_argument("out_dir", help="folder for verdicts, clean matrix, correlation and singular values")
+    ap.add_argument("--text", action="store_true", help="lines_path is a folder of station text files")
+    ap.add_argument("--daily", action="store_true", help="write the daily weather table and its singular values instead")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("weather-cleaning").getOrCreate()
-    run_weather_cleaning(spark, args.lines_path, args.out_dir)
+    if args.daily:
+        run_daily_weather(spark, args.lines_path, args.out_dir, args.text)
+    else:
+        run_weather_cleaning(spark, args.lines_path, args.out_dir, args.text)
 
 
 if __name__ == "__main__":

@@ -52,3 +52,20 @@ def test_mask_slice_and_project(spark):
     assert [r.row_idx for r in slice_rows(df, 1, 3).orderBy("row_idx").collect()] == [1, 2]
     raw = spark.createDataFrame([("f", "7/1/2014 6:54", "320", "x")], "file_name string, start_time string, start_station_id string, other string")
     assert project_trips(raw).columns == ["file_name", "start_time", "start_station_id"]
+
+
+def test_standalone_weather_jobs_on_text_files(spark, tmp_dir, data_root):
+    from ridedemand.plans.weather_reports import run_daily_weather, run_weather_cleaning
+
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "weather_lines.parquet"))
+    folder = os.path.join(tmp_dir, "stations")
+    os.makedirs(folder)
+    for st in [r.wx_station for r in lines.select("wx_station").distinct().collect()]:
+        rows = [r.line for r in lines.filter(F.col("wx_station") == st).orderBy("row_idx").collect()]
+        with open(os.path.join(folder, f"{st}.txt"), "w") as f:
+            f.write("\n".join(rows) + "\n")
+    out = run_weather_cleaning(spark, folder, os.path.join(tmp_dir, "clean"), text=True)
+    assert out["clean_matrix"].count() == lines.count()
+    assert out["verdicts"].count() == 48 * lines.select("wx_station").distinct().count()
+    daily = run_daily_weather(spark, folder, os.path.join(tmp_dir, "daily"), text=True)
+    assert daily["daily"].count() > 0 and daily["singular_values"].count() > 0
