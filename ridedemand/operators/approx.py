@@ -21,9 +21,12 @@ def approx_distinct_bikes(trips: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 
 def approx_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per start station: trips, and approximate median, 90th and 99th percentile duration."""
-    t = trips.filter(F.col("start_id").isNotNull() & F.col("duration_s").isNotNull())
-    q = t.groupBy(F.col("start_id").alias("station_id")).agg(
+    """Per start station: trips, and approximate median, 90th and 99th percentile duration.
+
+    Station ids and durations are read as numbers through double here.
+    """
+    t = trips.filter(F.col("start_id_num").isNotNull() & F.col("duration_s").isNotNull())
+    q = t.groupBy(F.col("start_id_num").alias("station_id")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy).alias("q"),
     )

@@ -283,7 +283,7 @@ def rider_profile(trips: DataFrame) -> DataFrame:
     t = trips.filter(F.col("start_ts").isNotNull()).select(
         F.year("start_ts").alias("year"),
         F.col("user_type_t").alias("user_type"),
-        F.col("gender_i").alias("gender"),
+        F.col("gender_int").alias("gender"),
         repair_birth_year("birth").alias("by"),
     )
     return t.groupBy("year", "user_type", "gender").agg(

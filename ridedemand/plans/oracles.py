@@ -57,7 +57,8 @@ TRIPS_CTE = f"""trips AS (
          {_int('bike_id')} AS bike_int,
          trim(user_type) AS user_type_t,
          {_num_int('birth_year')} AS birth,
-         {_num_int('gender')} AS gender_i
+         {_num_int('gender')} AS gender_i,
+         {_int('gender')} AS gender_int
   FROM trip_records)"""
 
 DEPARTURES_CTE = TRIPS_CTE + """,
@@ -154,7 +155,7 @@ SELECT station_id, count(*) FILTER (WHERE is_weekday = 1) AS weekday_days, count
 FROM daily GROUP BY 1"""
 
 RIDER_PROFILE_SQL = "WITH " + TRIPS_CTE + """,
-t AS (SELECT CAST(year(start_ts) AS INTEGER) AS year, user_type_t AS user_type, gender_i AS gender,
+t AS (SELECT CAST(year(start_ts) AS INTEGER) AS year, user_type_t AS user_type, gender_int AS gender,
              CASE WHEN birth < 1900 THEN birth + 100 ELSE birth END AS byr FROM trips WHERE start_ts IS NOT NULL)
 SELECT year, user_type, gender, count(*) AS trips, count(byr) AS with_birth_year, avg(year - byr) AS mean_age
 FROM t GROUP BY 1, 2, 3"""

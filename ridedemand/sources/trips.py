@@ -87,6 +87,7 @@ def typed_trips(raw: DataFrame, numbers_through_double: bool = True) -> DataFram
         parse_trip_time("start_time").alias("start_ts"),
         parse_trip_time("stop_time").alias("stop_ts"),
         read_int("start_station_id").alias("start_id"),
+        read_number_int("start_station_id").alias("start_id_num"),
         F.trim("start_station_name").alias("start_name"),
         read_double("start_lat").alias("start_lat_d"),
         read_double("start_lon").alias("start_lon_d"),
@@ -99,6 +100,7 @@ def typed_trips(raw: DataFrame, numbers_through_double: bool = True) -> DataFram
         F.trim("user_type").alias("user_type_t"),
         read_number_int("birth_year").alias("birth"),
         to_int("gender").alias("gender_i"),
+        read_int("gender").alias("gender_int"),
     ]
     return raw.select(*cols)
 

@@ -115,7 +115,8 @@ def test_prediction_files_and_errors(spark, tmp_dir):
 
 
 def _typed(spark, rows):
-    return spark.createDataFrame(rows, "start_id int, start_ts timestamp_ntz, bike_int int, duration_s double")
+    df = spark.createDataFrame(rows, "start_id int, start_ts timestamp_ntz, bike_int int, duration_s double")
+    return df.withColumn("start_id_num", F.col("start_id"))
 
 
 def test_approx_distinct_and_quantiles_within_bounds(spark):
