@@ -17,16 +17,26 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session names none: state written to a guessed local
-    folder would not survive a lost executor on a cluster.
+    On a cluster the folder must be named by ``spark.checkpoint.dir``: state
+    written to a machine-local folder would not survive the loss of an
+    executor, so the call raises when it is unset.  A local-mode session
+    (one machine, where the driver holds every executor) without the setting
+    gets a fresh temporary folder, which is then recorded in the session.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster "
-            "(for example an object-store or HDFS path)"
-        )
     sc = spark.sparkContext
+    if not root:
+        root = sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster "
+                "(for example an object-store or HDFS path)"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="ridedemand-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
