@@ -117,3 +117,45 @@ def pending(spark: SparkSession, table: str, df: DataFrame, id_col) -> DataFrame
     if done is None:
         return tagged
     return tagged.join(done.withColumnRenamed("id", "_merge_id"), "_merge_id", "left_anti")
+
+
+# Change folders for streaming sinks ------------------------------------------------
+#
+# A streaming sink writes each micro-batch into its own folder ``batch=<id>``
+# (overwritten if Spark replays the batch after a failure), so a write costs
+# the batch, never the table.  Readers combine the folders: the newest row per
+# key for streams in update mode, or a sum per key for additive counts.
+
+
+def write_batch(spark: SparkSession, table: str, df: DataFrame, batch_id: int, partition_by=()) -> None:
+    """Write one micro-batch's rows to ``<table>/batch=<batch_id>``, replacing a partial earlier attempt."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{table}/batch={int(batch_id)}")
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """All micro-batch rows of ``table`` with their ``batch`` number (None before the first batch)."""
+    if not list_dirs(spark, table):
+        return None
+    return spark.read.parquet(table)
+
+
+def latest_rows(spark: SparkSession, table: str, keys) -> DataFrame | None:
+    """The newest row per key across micro-batches (streams in update mode)."""
+    rows = read_batches(spark, table)
+    if rows is None:
+        return None
+    keys = list(keys)
+    vals = [c for c in rows.columns if c not in keys and c != "batch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*vals), F.col("batch")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in vals])
+
+
+def summed_rows(spark: SparkSession, table: str, keys, cols) -> DataFrame | None:
+    """Per key, the sum of ``cols`` across micro-batches (additive counts)."""
+    rows = read_batches(spark, table)
+    if rows is None:
+        return None
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])

@@ -41,15 +41,6 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _batch_ids(spark: SparkSession, batch_id: int) -> DataFrame:
-    return spark.createDataFrame([(str(batch_id),)], "id string")
-
-
-def _applied(spark: SparkSession, table: str, batch_id: int) -> bool:
-    done = tables.applied_ids(spark, table)
-    return done is not None and done.filter(F.col("id") == str(batch_id)).limit(1).count() > 0
-
-
 STREAM_TRIP_COLUMNS = (
     "file_name", "start_time", "start_station_id", "end_station_id", "trip_duration", "bike_id", "birth_year", "gender",
 )
@@ -58,22 +49,19 @@ STREAM_TRIP_COLUMNS = (
 def start_trip_ingest(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
     """Typed trip load as a stream: usable lines to ``work/trips``, others to ``work/quarantine``.
 
-    Returns the ``DataStreamWriter``; ``run_to_end(writer, work + '/checkpoint')``
-    or ``writer.start()`` runs it.
+    Each micro-batch writes its own folder in both tables (replaced if Spark
+    replays the batch), so a batch costs its own size and a restart neither
+    loses nor duplicates lines.  Returns the ``DataStreamWriter``;
+    ``run_to_end(writer, work + '/checkpoint')`` or ``writer.start()`` runs it.
     """
     lines = trip_stream(spark, source, max_files_per_trigger)
     trips_t, quarantine_t = f"{work}/trips", f"{work}/quarantine"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if _applied(spark, trips_t, batch_id):
-            return
         batch = batch.persist()
         good = typed_trip_table(batch).select(*STREAM_TRIP_COLUMNS, "year", "month")
-        bad = quarantined_trip_lines(batch)
-        ids = _batch_ids(spark, batch_id)
-        if not _applied(spark, quarantine_t, batch_id):
-            tables.merge_into(spark, quarantine_t, bad, [], "append", ids=ids)
-        tables.merge_into(spark, trips_t, good, [], "append", ids=ids, partition_by=("year", "month"))
+        tables.write_batch(spark, quarantine_t, quarantined_trip_lines(batch), batch_id)
+        tables.write_batch(spark, trips_t, good, batch_id, partition_by=("year", "month"))
         batch.unpersist()
 
     return lines.writeStream.foreachBatch(load)
@@ -83,8 +71,7 @@ def trip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip lines of ``data_dir`` into the typed table and return it."""
     work = run_folder(spark, "trip_stream_ingest")
     run_to_end(start_trip_ingest(spark, f"{data_dir}/trip_records.parquet", work), f"{work}/checkpoint")
-    out = tables.read_table(spark, f"{work}/trips")
-    return out.select(*STREAM_TRIP_COLUMNS)
+    return tables.read_batches(spark, f"{work}/trips").select(*STREAM_TRIP_COLUMNS)
 
 
 def line_fingerprint() -> "F.Column":
@@ -111,20 +98,19 @@ def streaming_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/lines").select("file_name", *TRIP_FIELDS)
 
 
-def _replace_writer(spark: SparkSession, agg: DataFrame, table: str, keys, partition_by=()):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Update mode emits the new value of every changed key: replacing is idempotent.
-        if _applied(spark, table, batch_id):
-            return
-        tables.merge_into(spark, table, batch, keys, "replace", ids=_batch_ids(spark, batch_id), partition_by=partition_by)
+def _update_writer(spark: SparkSession, agg: DataFrame, table: str):
+    """Write each micro-batch of an update-mode aggregate to its own change folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.write_batch(spark, table, batch, batch_id)
 
-    return agg.writeStream.outputMode("update").foreachBatch(upsert)
+    return agg.writeStream.outputMode("update").foreachBatch(write)
 
 
 def start_station_hourly_demand(
     spark: SparkSession, source: str, table: str, late_allowance: str | None = LATE_ALLOWANCE, max_files_per_trigger=None
 ):
-    """Departures per start station and clock hour, kept current in ``table``."""
+    """Departures per start station and clock hour; ``table`` receives each batch's changed hours."""
     t = typed_trips(trip_stream(spark, source, max_files_per_trigger))
     t = t.filter(F.col("start_ts").isNotNull() & F.col("start_id").isNotNull())
     t = t.select(F.col("start_id").alias("station_id"), event_time("start_ts").alias("et"))
@@ -135,7 +121,7 @@ def start_station_hourly_demand(
         .agg(F.count(F.lit(1)).alias("trips"))
         .select("station_id", wall_clock(F.col("window.start")).alias("window_start"), "trips")
     )
-    return _replace_writer(spark, agg, table, ["station_id", "window_start"])
+    return _update_writer(spark, agg, table)
 
 
 def streaming_station_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +129,13 @@ def streaming_station_hourly_demand(spark: SparkSession, data_dir: str) -> DataF
     work = run_folder(spark, "streaming_station_hourly_demand")
     w = start_station_hourly_demand(spark, f"{data_dir}/trip_records.parquet", f"{work}/hourly")
     run_to_end(w, f"{work}/checkpoint")
-    return tables.read_table(spark, f"{work}/hourly").select("station_id", "window_start", "trips")
+    return tables.latest_rows(spark, f"{work}/hourly", ["station_id", "window_start"]).select(
+        "station_id", "window_start", "trips"
+    )
 
 
 def start_route_daily_counts(spark: SparkSession, source: str, table: str, max_files_per_trigger=None):
-    """Trips per directed route and start date, kept current in ``table``."""
+    """Trips per directed route and start date; ``table`` receives each batch's changed days."""
     t = typed_trips(trip_stream(spark, source, max_files_per_trigger))
     t = t.filter(F.col("start_ts").isNotNull() & F.col("start_id").isNotNull() & F.col("end_id").isNotNull())
     agg = t.groupBy(
@@ -155,14 +143,15 @@ def start_route_daily_counts(spark: SparkSession, source: str, table: str, max_f
         F.col("end_id").alias("end_station_id"),
         F.to_date("start_ts").alias("trip_date"),
     ).agg(F.count(F.lit(1)).alias("trips"))
-    return _replace_writer(spark, agg, table, ["start_station_id", "end_station_id", "trip_date"])
+    return _update_writer(spark, agg, table)
 
 
 def streaming_route_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trip lines into route-day counts; returns the final table."""
     work = run_folder(spark, "streaming_route_daily_counts")
     run_to_end(start_route_daily_counts(spark, f"{data_dir}/trip_records.parquet", f"{work}/routes"), f"{work}/checkpoint")
-    return tables.read_table(spark, f"{work}/routes").select("start_station_id", "end_station_id", "trip_date", "trips")
+    keys = ["start_station_id", "end_station_id", "trip_date"]
+    return tables.latest_rows(spark, f"{work}/routes", keys).select(*keys, "trips")
 
 
 def start_late_trip_demand(spark: SparkSession, source: str, work: str, allowance_days: int = 62, max_files_per_trigger=None):
@@ -176,25 +165,20 @@ def start_late_trip_demand(spark: SparkSession, source: str, work: str, allowanc
     demand_t, late_t, mark_t = f"{work}/demand", f"{work}/late", f"{work}/watermark"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if _applied(spark, demand_t, batch_id):
-            return
-        prev = tables.read_table(spark, mark_t)
-        mark = prev.agg(F.max("max_start")).first()[0] if prev is not None else None
+        # The watermark comes from batches before this one, so a replay sees the same value.
+        prev = tables.read_batches(spark, mark_t)
+        mark = None
+        if prev is not None:
+            mark = prev.filter(F.col("batch") < batch_id).agg(F.max("max_start")).first()[0]
         t = typed_trips(batch).filter(F.col("start_ts").isNotNull() & F.col("start_id").isNotNull())
         limit = F.lit(None).cast("timestamp_ntz") if mark is None else F.lit(mark) - F.expr(f"INTERVAL {allowance_days} DAYS")
         t = t.withColumn("late", F.coalesce(F.col("start_ts") < limit, F.lit(False))).persist()
-        ids = _batch_ids(spark, batch_id)
         counts = t.groupBy(F.col("start_id").alias("station_id"), F.to_date("start_ts").alias("trip_date")).agg(
             F.count_if(~F.col("late")).alias("on_time_trips"), F.count_if("late").alias("late_trips")
         )
-        late = t.filter("late").select("file_name", "start_ts", F.col("start_id").alias("station_id"))
-        if not _applied(spark, late_t, batch_id):
-            tables.merge_into(spark, late_t, late, [], "append", ids=ids)
-        newest = t.agg(F.max("start_ts").alias("max_start"))
-        if not _applied(spark, mark_t, batch_id):
-            tables.merge_into(spark, mark_t, newest, [], "append", ids=ids)
-        tables.merge_into(spark, demand_t, counts, ["station_id", "trip_date"], "add",
-                          add_cols=("on_time_trips", "late_trips"), ids=ids)
+        tables.write_batch(spark, late_t, t.filter("late").select("file_name", "start_ts", F.col("start_id").alias("station_id")), batch_id)
+        tables.write_batch(spark, demand_t, counts, batch_id)
+        tables.write_batch(spark, mark_t, t.agg(F.max("start_ts").alias("max_start")), batch_id)
         t.unpersist()
 
     return trip_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process)
@@ -204,4 +188,5 @@ def streaming_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-day demand streamed from trip lines, split into on-time and late trips."""
     work = run_folder(spark, "streaming_late_trips")
     run_to_end(start_late_trip_demand(spark, f"{data_dir}/trip_records.parquet", work), f"{work}/checkpoint")
-    return tables.read_table(spark, f"{work}/demand").select("station_id", "trip_date", "on_time_trips", "late_trips")
+    out = tables.summed_rows(spark, f"{work}/demand", ["station_id", "trip_date"], ["on_time_trips", "late_trips"])
+    return out.select("station_id", "trip_date", "on_time_trips", "late_trips")

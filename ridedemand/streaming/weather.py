@@ -8,7 +8,7 @@ from ridedemand.session import run_folder
 from ridedemand.sources.weather import parse_weather_lines
 from ridedemand.streaming import tables
 from ridedemand.streaming.sources import line_stream
-from ridedemand.streaming.trips import _applied, _batch_ids, run_to_end
+from ridedemand.streaming.trips import run_to_end
 
 WEATHER_LINE_SCHEMA = "wx_station string, row_idx long, line string"
 
@@ -24,16 +24,15 @@ def start_daily_weather(spark: SparkSession, source: str, table: str, max_files_
     sums = day_reading_sums(obs)
     days = finish_day_readings(sums)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if _applied(spark, table, batch_id):
-            return
-        tables.merge_into(spark, table, batch, ["wx_station", "obs_date"], "replace", ids=_batch_ids(spark, batch_id))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.write_batch(spark, table, batch, batch_id)
 
-    return days.writeStream.outputMode("update").foreachBatch(upsert)
+    return days.writeStream.outputMode("update").foreachBatch(write)
 
 
 def streaming_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather lines of ``data_dir`` into daily readings; returns the final table."""
     work = run_folder(spark, "streaming_daily_weather")
     run_to_end(start_daily_weather(spark, f"{data_dir}/weather_lines.parquet", f"{work}/daily"), f"{work}/checkpoint")
-    return tables.read_table(spark, f"{work}/daily").select("wx_station", "obs_date", "readings", "temp_c", "rain_mm")
+    out = tables.latest_rows(spark, f"{work}/daily", ["wx_station", "obs_date"])
+    return out.select("wx_station", "obs_date", "readings", "temp_c", "rain_mm")

@@ -40,11 +40,11 @@ def test_trip_ingest_restart(spark, lines, tmp_dir):
     _land(lines, src, files[half:])
     st.run_to_end(st.start_trip_ingest(spark, src + "/*", work, max_files_per_trigger=5), work + "/checkpoint")
     st.run_to_end(st.start_trip_ingest(spark, src + "/*", work), work + "/checkpoint")
-    got = tables.read_table(spark, work + "/trips")
+    got = tables.read_batches(spark, work + "/trips")
     want = typed_trip_table(lines)
     cols = list(st.STREAM_TRIP_COLUMNS)
     assert _rows(got, cols) == _rows(want, cols)
-    assert tables.read_table(spark, work + "/quarantine").count() == lines.filter(
+    assert tables.read_batches(spark, work + "/quarantine").count() == lines.filter(
         ~F.trim("start_time").isin("starttime", "Start Time")
     ).count() - want.count()
 
@@ -73,7 +73,7 @@ def test_hourly_demand_restart_matches_batch(spark, lines, tmp_dir):
     st.run_to_end(st.start_station_hourly_demand(spark, src + "/*", table, max_files_per_trigger=4), ck)
     _land(lines, src, files[1::2])
     st.run_to_end(st.start_station_hourly_demand(spark, src + "/*", table, max_files_per_trigger=4), ck)
-    got = tables.read_table(spark, table)
+    got = tables.latest_rows(spark, table, ["station_id", "window_start"])
     t = typed_trips(lines).filter(F.col("start_ts").isNotNull() & F.col("start_id").isNotNull())
     want = t.groupBy(F.col("start_id").alias("station_id"), F.date_trunc("hour", "start_ts").cast("timestamp_ntz").alias("window_start")).count()
     assert _rows(got, ["station_id", "window_start", "trips"]) == _rows(want, ["station_id", "window_start", "count"])
