@@ -5,6 +5,7 @@ from ridedemand.sources.trips import (
     drop_header_rows,
     read_trip_csv,
     read_trip_records,
+    read_trips,
     typed_trips,
     union_trips,
 )
@@ -12,6 +13,7 @@ from ridedemand.sources.weather import (
     WEATHER_WIDTH,
     parse_daily_weather_lines,
     parse_weather_lines,
+    read_daily_weather,
     read_daily_weather_file,
     read_daily_weather_lines,
     read_observations,
@@ -23,6 +25,7 @@ from ridedemand.sources.predictions import (
     parse_prediction_rows,
     read_prediction_csv,
     read_prediction_rows,
+    read_predictions,
 )
 from ridedemand.sources.sinks import format_exponent_lines, write_table
 
@@ -35,13 +38,16 @@ __all__ = [
     "parse_daily_weather_lines",
     "parse_prediction_rows",
     "parse_weather_lines",
+    "read_daily_weather",
     "read_daily_weather_file",
     "read_daily_weather_lines",
     "read_observations",
     "read_prediction_csv",
     "read_prediction_rows",
+    "read_predictions",
     "read_trip_csv",
     "read_trip_records",
+    "read_trips",
     "read_weather_lines",
     "typed_trips",
     "union_trips",

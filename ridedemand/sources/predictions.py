@@ -84,3 +84,8 @@ def parse_prediction_rows(rows: DataFrame) -> DataFrame:
         "label",
         "prediction",
     )
+
+
+def read_predictions(spark: SparkSession, folder: str, run_id: int = 0, model_name: str = "glm") -> DataFrame:
+    """One run's prediction files with ``station_id`` and parsed features; other files are ignored."""
+    return parse_prediction_rows(read_prediction_csv(spark, folder, run_id, model_name))

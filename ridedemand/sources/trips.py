@@ -129,3 +129,8 @@ def cast_trips(raw: DataFrame) -> DataFrame:
         F.col("end_lon_d").alias("end_lon"), F.col("bike").alias("bike_id"), F.col("user_type_t").alias("user_type"),
         F.col("birth").alias("birth_year"), F.col("gender_i").alias("gender"),
     )
+
+
+def read_trips(spark: SparkSession, paths) -> DataFrame:
+    """Raw trip lines from CSV files (a glob, a folder or a list), header lines removed."""
+    return drop_header_rows(read_trip_csv(spark, paths))

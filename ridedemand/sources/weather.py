@@ -137,3 +137,8 @@ def parse_daily_weather_lines(lines: DataFrame) -> DataFrame:
         _number(F.get(F.col("_p"), 1)).alias("temp_c"),
         _number(F.get(F.col("_p"), 2)).alias("rain_mm"),
     )
+
+
+def read_daily_weather(spark: SparkSession, path: str) -> DataFrame:
+    """Daily weather text files (space-separated date, temperature, rain) as dated rows."""
+    return parse_daily_weather_lines(read_daily_weather_file(spark, path))
