@@ -6,7 +6,6 @@ A run is one folder of such files.  Files whose name does not end in ``csv``
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def read_prediction_rows(spark: SparkSession, path: str) -> DataFrame:

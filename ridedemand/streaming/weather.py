@@ -1,7 +1,6 @@
 """Streaming daily weather: readings per station and day kept current from raw lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridedemand.operators.weather import day_reading_sums, finish_day_readings
 from ridedemand.session import run_folder
