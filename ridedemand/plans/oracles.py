@@ -523,6 +523,44 @@ SELECT wx_station, row_idx, {_numdate('f3')} AS obs_date,
        [{', '.join(_wfield(k) for k in range(48))}] AS values
 FROM w"""
 
+DAILY_WEATHER_REFERENCE_RUNS_SQL = "WITH " + DAILY_FEATURES_CTE + """,
+l AS (SELECT f.*, lag(f.row_idx) OVER w AS prev_idx, lag(day(f.obs_date)) OVER w AS prev_day
+      FROM filled f WINDOW w AS (PARTITION BY wx_station ORDER BY row_idx)),
+s AS (SELECT *, prev_idx IS NULL OR prev_day IS NULL OR obs_date IS NULL OR day(obs_date) <> prev_day AS start FROM l),
+r AS (SELECT *, sum(CAST(start AS BIGINT)) OVER (PARTITION BY wx_station ORDER BY row_idx) AS run_no FROM s)
+SELECT wx_station, arg_min(obs_date, row_idx) AS run_date, CAST(run_no AS BIGINT) AS run_no,
+       avg(temp_c) FILTER (WHERE NOT (start AND run_no > 1)) AS temp_c,
+       avg(rain_mm) FILTER (WHERE NOT (start AND run_no > 1)) AS rain_mm
+FROM r GROUP BY wx_station, run_no"""
+
+WEATHER_CLEAN_MATRIX_SQL = "WITH verdicts AS (" + WEATHER_COLUMN_VERDICTS_SQL.replace("WITH p AS (", "WITH p AS (", 1) + f"""),
+cells AS (
+  SELECT w.wx_station, w.row_idx, CAST(c.k AS INTEGER) AS col,
+         TRY_CAST(trim(string_split(w.line, ',')[c.k + 1]) AS DOUBLE) AS v
+  FROM weather_lines w, range(0, 48) c(k)),
+kept AS (SELECT c.* FROM cells c JOIN verdicts d ON d.wx_station = c.wx_station AND d.col = c.col WHERE d.verdict = 'kept'),
+g AS (SELECT *, v NOT IN ({_FILL_CODES}) AS valid,
+             row_number() OVER (PARTITION BY wx_station, col ORDER BY row_idx) AS pos FROM kept),
+n AS (SELECT *,
+        last_value(CASE WHEN valid THEN pos END IGNORE NULLS) OVER (PARTITION BY wx_station, col ORDER BY row_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lp,
+        last_value(CASE WHEN valid THEN v END IGNORE NULLS) OVER (PARTITION BY wx_station, col ORDER BY row_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lv,
+        first_value(CASE WHEN valid THEN v END IGNORE NULLS) OVER (PARTITION BY wx_station, col ORDER BY row_idx ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS rv
+      FROM g),
+f AS (SELECT wx_station, row_idx, col,
+        CASE WHEN valid THEN v WHEN lv IS NULL THEN rv WHEN rv IS NULL THEN lv ELSE {_HALVING} END AS value FROM n),
+m AS (SELECT wx_station, row_idx, list(value ORDER BY col) AS vals FROM f GROUP BY 1, 2)
+SELECT w.wx_station, w.row_idx, COALESCE(m.vals, CAST([] AS DOUBLE[])) AS values
+FROM weather_lines w LEFT JOIN m USING (wx_station, row_idx)"""
+
+WEATHER_CORRELATION_SQL = WEATHER_CLEAN_MATRIX_SQL.replace(
+    "\nSELECT w.wx_station, w.row_idx, COALESCE(m.vals, CAST([] AS DOUBLE[])) AS values\nFROM weather_lines w LEFT JOIN m USING (wx_station, row_idx)",
+    """,
+pc AS (SELECT a.wx_station, a.col AS col_a, b.col AS col_b, corr(a.value, b.value) AS c,
+              min(a.value) = max(a.value) OR min(b.value) = max(b.value) AS flat
+       FROM f a JOIN f b ON a.wx_station = b.wx_station AND a.row_idx = b.row_idx GROUP BY 1, 2, 3)
+SELECT wx_station, col_a, col_b,
+       CASE WHEN flat THEN NULL WHEN col_a = col_b THEN 1.0 ELSE c END AS corr FROM pc""")
+
 ORACLE_SQL: dict[str, str] = {
     "station_daily_demand": STATION_DAILY_DEMAND_SQL,
     "station_daily_demand_merge": STATION_DAILY_DEMAND_SQL,
@@ -583,4 +621,7 @@ ORACLE_SQL: dict[str, str] = {
     "trip_stream_ingest": TRIP_STREAM_INGEST_SQL,
     "trip_calendar_parts": TRIP_CALENDAR_PARTS_SQL,
     "weather_ingest": WEATHER_INGEST_SQL,
+    "daily_weather_reference_runs": DAILY_WEATHER_REFERENCE_RUNS_SQL,
+    "weather_clean_matrix": WEATHER_CLEAN_MATRIX_SQL,
+    "weather_correlation": WEATHER_CORRELATION_SQL,
 }
