@@ -1,11 +1,11 @@
 """Streaming trip jobs: typed load, de-duplication, hourly and route counts, late trips.
 
-Every job reads trip lines as a file stream, keeps its progress in a
-checkpoint folder under the session's shared checkpoint folder and writes
-through ``foreachBatch`` into versioned tables (``ridedemand.streaming.tables``)
-that record applied batch ids, so a restart after a stop neither loses nor
-double-counts a line.  ``run_to_end`` drives a job over everything available
-(``availableNow``) and returns the result table.
+Every job reads trip lines as a file stream and keeps its progress in a
+checkpoint folder under the session's shared checkpoint folder.  Sinks write
+each micro-batch into its own change folder (``ridedemand.streaming.tables``),
+which a replayed batch overwrites, so a restart after a stop neither loses nor
+double-counts a line; de-duplication uses Spark's exactly-once file sink.
+``run_to_end`` drives a job over everything available (``availableNow``).
 """
 
 from pyspark.sql import DataFrame, SparkSession

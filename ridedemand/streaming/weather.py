@@ -17,7 +17,8 @@ def start_daily_weather(spark: SparkSession, source: str, table: str, max_files_
 
     The streaming aggregate keeps partial sums per station-day as state, so a
     late reading updates its day whenever it arrives; each micro-batch
-    replaces the changed days in the table.
+    writes the changed days to its own change folder of ``table``, and the
+    newest row per day is the current value.
     """
     obs = parse_weather_lines(line_stream(spark, source, WEATHER_LINE_SCHEMA, max_files_per_trigger))
     sums = day_reading_sums(obs)
