@@ -229,7 +229,7 @@ def daily_weather_lines_out(daily: DataFrame) -> DataFrame:
     lines = daily.select(
         "wx_station",
         "obs_date",
-        format_exponent_lines(daily, [encode_numeric_date("obs_date"), F.col("temp_c"), F.col("rain_mm")]).alias("line"),
+        format_exponent_lines([encode_numeric_date("obs_date"), F.col("temp_c"), F.col("rain_mm")]).alias("line"),
     )
     return lines.select("wx_station", F.row_number().over(w).cast("long").alias("line_no"), "line", "obs_date")
 

@@ -35,6 +35,6 @@ def exponent_text(c: Column | str) -> Column:
     return _exp18((F.col(c) if isinstance(c, str) else c).cast("double"))
 
 
-def format_exponent_lines(df: DataFrame, cols, sep: str = " ") -> Column:
+def format_exponent_lines(cols, sep: str = " ") -> Column:
     """One text line of ``cols`` in ``%.18e`` form joined by ``sep``."""
     return F.concat_ws(sep, *[exponent_text(c) for c in cols])
