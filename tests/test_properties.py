@@ -65,3 +65,24 @@ def test_normalized_error_range(spark, pairs):
     for row in r:
         if row.normalized_error is not None:
             assert 0.0 <= row.normalized_error <= math.sqrt(2) + 1e-12
+
+
+def test_demand_totals_agree_across_reports(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ridedemand.operators import demand
+    from ridedemand.sources.trips import read_trip_records, typed_trips
+
+    for folder in ("sf0.01", "odd"):
+        trips = typed_trips(read_trip_records(spark, os.path.join(data_root, folder, "trip_records.parquet")))
+        counted = trips.filter(F.col("start_ts").isNotNull() & F.col("start_id").isNotNull()).count()
+        timed = trips.filter(F.col("start_ts").isNotNull()).count()
+        assert demand.station_daily_demand(trips).agg(F.sum("demand")).first()[0] == counted
+        assert demand.route_weekly_demand(trips).agg(F.sum("trips")).first()[0] == counted
+        assert demand.station_weekly_demand(trips).agg(F.sum("trips")).first()[0] == counted
+        assert demand.station_hourly_profile(trips).agg(F.sum("trips")).first()[0] == counted
+        assert demand.monthly_trip_counts(trips).agg(F.sum("trips")).first()[0] == timed
+        avg = demand.average_monthly_demand(trips).agg(F.sum("trips")).first()[0]
+        assert avg == timed
