@@ -86,3 +86,21 @@ def test_demand_totals_agree_across_reports(spark, data_root):
         assert demand.monthly_trip_counts(trips).agg(F.sum("trips")).first()[0] == timed
         avg = demand.average_monthly_demand(trips).agg(F.sum("trips")).first()[0]
         assert avg == timed
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from ridedemand.plans import trip_reports
+    from ridedemand.streaming import trips as stream_trips
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    got = {}
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got[tz] = [
+                sorted(map(repr, f(spark, sf001).collect()))
+                for f in (trip_reports.trip_calendar_parts, stream_trips.streaming_station_hourly_demand)
+            ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got["UTC"] == got["America/New_York"]
