@@ -187,7 +187,7 @@ def run_daily_weather(spark: SparkSession, lines_path: str, out_dir: str, text:
 
 
 def daily_weather_reference_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily weather as first computed: runs of equal day of month, later runs' first reading skipped."""
+    """Daily weather by runs of equal day of month, each later run's first reading skipped."""
     return weather.daily_weather_runs(weather.filled_weather(_obs(spark, data_dir)))
 
 
