@@ -393,3 +393,7 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "station_id", "last_week", F.col("prev_trips").cast("long").alias("last_week_trips"), "forecast_week",
         F.greatest(F.col("forecast_trips"), F.lit(0.0)).alias("forecast_trips"),
     )
+
+
+if __name__ == "__main__":
+    main()
