@@ -70,8 +70,10 @@ def pagerank(
             diff = x.join(prev.withColumnRenamed("x", "x0"), "v", "full").agg(
                 F.sum(F.abs(F.coalesce("x", base) - F.coalesce("x0", base))).alias("d"),
                 F.sum(F.coalesce("x", base)).alias("s"),
+                F.count("x").alias("stored"),
             ).first()
-            missing = n - x.count()
+            # Nodes without incoming trips are not stored; each holds the base value.
+            missing = n - diff["stored"]
             total = diff["s"] + missing / n
             if diff["d"] / total < tol:
                 break
