@@ -43,6 +43,7 @@ class Items:
         self.vocabulary = {w: k for k, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.hashes = np.array([0] + [xxhash.xxh64_intdigest(w.encode("utf-8", "replace"), seed) for w in self.vocabulary], np.uint64)
         self.items = [(i, np.array([self.vocabulary[w] for w in ws])) for i, ws in words if ws]
+        self.shortest = min((len(w) for _, w in self.items), default=1)
         self.sets = [frozenset(w.tolist()) for _, w in self.items]
         self.edits, self.walks, rng = edits, [], np.random.default_rng(seed)
         copies = [(k, self.changed(w, rng)) for k, (_, w) in enumerate(self.items) for _ in range(2)]
@@ -81,7 +82,10 @@ class Items:
     def hits(self, words: np.ndarray, walk: tuple) -> Iterator[tuple[int, list[tuple[int, int]]]]:
         """Starts whose key is an item's, with the items and the walk's place in them."""
         steps, turn, sorted_keys, by_key = walk
-        starts = np.flatnonzero(words)
+        # A key can only match where most of the next words are the benchmark's own.
+        known = np.concatenate([[0], np.cumsum(words > 0)])
+        upto = np.minimum(np.arange(len(words)) + 6, len(words))
+        starts = np.flatnonzero((words > 0) & (known[upto] - known[:-1] >= min(5, self.shortest)))
         if not len(starts):
             return
         keys = self.keys(words, starts, steps, turn)
