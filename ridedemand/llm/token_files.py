@@ -167,7 +167,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     vocabulary = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
     small = vocabulary <= 1 << 16
     width, kind = (2, "<u2") if small else (4, "<u4")
-    rows = docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, crc long, ids binary")
+    # Stored first: dealing rows out by range reads them twice, and encoding is the costly part.
+    rows = stored(docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, crc long, ids binary"), "encoded-texts")
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "crc")
     plain = stored(rows.select(F.spark_partition_id().alias("part"), "doc_id", "ids").mapInPandas(
         group, "part int, begin long, n_ids long, doc_ids array<long>, lengths array<long>, ids binary"), "token-ids")
