@@ -81,7 +81,8 @@ def letter_model(docs: DataFrame) -> dict[str, float]:
                 if len(seen) > FLUSH:
                     yield row()
                     seen = Counter()
-        yield row()
+        if seen:
+            yield row()
 
     def triples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
@@ -91,7 +92,8 @@ def letter_model(docs: DataFrame) -> dict[str, float]:
                     line = "^^" + "".join(map(known, w))
                     for i in range(len(w)):
                         seen[line[i:i + 3]] += n
-        yield pd.DataFrame({"triple": list(seen), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"triple": list(seen), "n": list(seen.values())})
 
     words = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     rows = words.mapInPandas(triples, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n")).collect()
