@@ -25,9 +25,15 @@ def read_int(c: Column | str) -> Column:
     return F.trim(_col(c)).try_cast("int")
 
 
+def plain_double(c: Column | str) -> Column:
+    """Trimmed text read as a double; a number with a type letter (``12d``, ``7F``) is not one here and gives null."""
+    t = F.trim(_col(c))
+    return F.when(~t.rlike(r"[0-9.][dDfF]$"), t.try_cast("double"))
+
+
 def read_double(c: Column | str) -> Column:
     """Trimmed text read as a double; unreadable text and NaN give null."""
-    d = F.trim(_col(c)).try_cast("double")
+    d = plain_double(c)
     return F.when(~F.isnan(d), d)
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ridedemand.operators.regression import assemble_features
 
 ROUTE_FEATURES = ("iso_week", "is_weekday", "trips")
-POINT_PARTITIONS = 4
 
 
 class PointCentres:
@@ -52,14 +51,12 @@ def fit_route_clusters(
     points = routes.groupBy(*[F.col(c).cast("double").alias(c) for c in cols]).agg(
         F.count(F.lit(1)).cast("double").alias("weight")
     )
-    # Distinct points are few (bounded by weeks x flags x trip counts), so a
-    # handful of partitions keeps per-iteration task overhead low.
-    data = assemble_features(points, cols).select("features", "weight").coalesce(POINT_PARTITIONS)
+    data = assemble_features(points, cols).select("features", "weight")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_points = data.count()
         if n_points <= k:
-            # As many centres as distinct points: each point is its own centre (cost 0).
+            # Spark's k-means fails with fewer points than centres; then each point is its own centre (cost 0).
             return PointCentres([list(map(float, r.features)) for r in data.select("features").collect()])
 
         def fit(r):

@@ -28,7 +28,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 500,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """``(node, score)`` for every node on an edge; scores sum to 1.
 
@@ -41,25 +41,26 @@ def pagerank(
     spark = edges.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
+    e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w")).checkpoint()
     out = e.groupBy("u").agg(F.sum("w").alias("out"))
     norm = e.join(out, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p"))
     norm = norm.repartition(parts, "u").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
     try:
         if n == 0:
             return spark.createDataFrame([], "node int, score double")
         base = F.lit(1.0 / n)
 
-        def step(x):
+        def step(x, unknown=base):
             joined = norm.join(x.withColumnRenamed("v", "u"), "u", "left")
             return joined.groupBy("v").agg(
-                (base + F.lit(damping) * F.sum(F.col("p") * F.coalesce(F.col("x"), base))).alias("x")
+                (base + F.lit(damping) * F.sum(F.col("p") * F.coalesce(F.col("x"), unknown))).alias("x")
             )
 
-        x = step(norm.select(F.col("u").alias("v"), F.lit(None).cast("double").alias("x")).limit(0)).checkpoint()
+        # Without dead ends the solution sums to 1 / (1 - d); starting from that sum, only its spread has to settle.
+        start = F.lit(1.0 / n / (1.0 - damping))
+        x = step(norm.select(F.col("u").alias("v"), F.lit(None).cast("double").alias("x")).limit(0), start).checkpoint()
         it = 1
         while it < max_iter:
             prev = x
@@ -77,6 +78,8 @@ def pagerank(
             total = diff["s"] + missing / n
             if diff["d"] / total < tol:
                 break
+        else:
+            raise RuntimeError(f"PageRank did not settle in {max_iter} iterations")
         full = nodes.join(x.withColumnRenamed("v", "node"), "node", "left").select(
             "node", F.coalesce("x", base).alias("x")
         )
@@ -84,4 +87,3 @@ def pagerank(
         return full.select("node", (F.col("x") / F.lit(total)).alias("score"))
     finally:
         norm.unpersist()
-        nodes.unpersist()

@@ -391,7 +391,7 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = regression.score_by_group(nxt, models, ["station_id"], feats, "forecast_trips")
     return scored.select(
         "station_id", "last_week", F.col("prev_trips").cast("long").alias("last_week_trips"), "forecast_week",
-        F.greatest(F.col("forecast_trips"), F.lit(0.0)).alias("forecast_trips"),
+        F.when(F.col("forecast_trips").isNotNull(), F.greatest("forecast_trips", F.lit(0.0))).alias("forecast_trips"),
     )
 
 

@@ -10,7 +10,7 @@ readings into daily temperature and rain per station.
 import argparse
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedemand.functions.codes import FILL_CODES
@@ -83,7 +83,7 @@ def weather_clean_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decomposition(spark: SparkSession, data_dir: str):
     _, masks, matrix = clean_matrix_parts(_obs(spark, data_dir))
-    decomp = linalg.station_decompositions(linalg.station_factors(matrix))
+    decomp = linalg.station_decompositions(linalg.station_factors(linalg.missing_as_zero(matrix)))
     return decomp, masks
 
 
@@ -120,7 +120,7 @@ def run_weather_cleaning(spark: SparkSession, lines_path: str, out_dir: str, tex
     verdicts.write.mode("overwrite").parquet(paths["verdicts"])
     matrix.write.mode("overwrite").parquet(paths["clean_matrix"])
     stored = spark.read.parquet(paths["clean_matrix"])
-    decomp = linalg.station_decompositions(linalg.station_factors(stored)).cache()
+    decomp = linalg.station_decompositions(linalg.station_factors(linalg.missing_as_zero(stored))).cache()
     linalg.correlation_pairs(decomp, masks).write.mode("overwrite").parquet(paths["correlation"])
     linalg.singular_values(decomp).write.mode("overwrite").parquet(paths["singular_values"])
     decomp.unpersist()
@@ -176,14 +176,14 @@ def run_daily_weather(spark: SparkSession, lines_path: str, out_dir: str, text:
     daily = weather.daily_weather(weather.filled_weather(parse_weather_lines(lines)))
     paths = {n: os.path.join(out_dir, n) for n in ("daily", "singular_values")}
     daily.write.mode("overwrite").partitionBy("wx_station").parquet(paths["daily"])
-    stored = spark.read.parquet(paths["daily"])
+    stored = spark.read.schema(daily.schema).parquet(paths["daily"])  # keeps station codes such as 014732 as text
     m = stored.select(
         "wx_station", F.array(encode_numeric_date("obs_date"), F.col("temp_c"), F.col("rain_mm")).alias("values")
     )
     linalg.singular_values(linalg.station_decompositions(linalg.station_factors(m))).write.mode("overwrite").parquet(
         paths["singular_values"]
     )
-    return {n: spark.read.parquet(p) for n, p in paths.items()}
+    return {"daily": stored, "singular_values": spark.read.parquet(paths["singular_values"])}
 
 
 def daily_weather_reference_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,8 +221,6 @@ def daily_weather_lines_out(daily: DataFrame) -> DataFrame:
     The numbering window runs per station over its days, which are bounded by
     the calendar span.
     """
-    from pyspark.sql import Window
-
     from ridedemand.functions.calendar import encode_numeric_date
 
     w = Window.partitionBy("wx_station").orderBy("obs_date")
@@ -253,10 +251,10 @@ def daily_weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_weather_features(spark, data_dir)
     out = run_folder(spark, "daily_weather_export")
     export_daily_weather(daily, out)
-    written = spark.read.text(out).select("wx_station", F.col("value").alias("line"))
-    lines = daily_weather_lines_out(daily).select("wx_station", "line_no", "line")
-    kept = lines.join(written.select("wx_station", "line").distinct(), ["wx_station", "line"], "left_semi")
-    return kept.select("wx_station", "line_no", "line")
+    written = spark.read.schema("value string, wx_station string").text(out)
+    # A line starts with its date, in a form that sorts as text.
+    number = F.row_number().over(Window.partitionBy("wx_station").orderBy("value"))
+    return written.select("wx_station", number.cast("long").alias("line_no"), F.col("value").alias("line"))
 
 
 def main(argv=None) -> None:

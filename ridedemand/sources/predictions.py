@@ -7,6 +7,8 @@ A run is one folder of such files.  Files whose name does not end in ``csv``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridedemand.functions.numbers import plain_double
+
 
 def read_prediction_rows(spark: SparkSession, path: str) -> DataFrame:
     """Prediction rows stored as Parquet (``run_id, model_name, file_name, row_no, ...``)."""
@@ -16,18 +18,20 @@ def read_prediction_rows(spark: SparkSession, path: str) -> DataFrame:
 def read_prediction_csv(spark: SparkSession, path: str, run_id: int, model_name: str) -> DataFrame:
     """Read one run's folder of prediction CSV files into prediction rows.
 
-    Only files ending in ``csv`` are read; columns bind by header name
-    (``label``, ``prediction`` and, when present, ``features``), each file's
+    Only files ending in ``csv`` are read, by the column names ``label``,
+    ``prediction`` and, when present, ``features``.  All files of a run must
+    have the same header: one with other names or another order fails the read,
+    so a label is never taken for a prediction.  Each file's
     name becomes ``file_name`` and ``row_no`` numbers data rows per file from 0.
     """
     from pyspark.sql import Window
 
-    df = spark.read.csv(path, header=True, pathGlobFilter="*csv")
+    df = spark.read.csv(path, header=True, enforceSchema=False, pathGlobFilter="*csv")
     feats = F.col("features") if "features" in df.columns else F.lit(None).cast("string")
     df = df.select(
         feats.alias("features"),
-        F.trim("label").try_cast("double").alias("label"),
-        F.trim("prediction").try_cast("double").alias("prediction"),
+        plain_double("label").alias("label"),
+        plain_double("prediction").alias("prediction"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -65,7 +69,7 @@ def parse_features(text: Column | str = "features") -> Column:
     """
     c = F.trim(F.col(text) if isinstance(text, str) else text)
     inner = F.regexp_extract(c, r"^\[(.*)\]$", 1)
-    nums = F.transform(F.split(inner, ","), lambda x: F.trim(x).try_cast("double"))
+    nums = F.transform(F.split(inner, ","), lambda x: plain_double(x))
     parsed = F.when(F.trim(inner) == "", F.array().cast("array<double>")).otherwise(nums)
     ok = c.rlike(r"^\[.*\]$") & ~F.exists(parsed, lambda x: x.isNull() | F.isnan(x))
     return F.when(ok, parsed)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedemand.functions.calendar import decode_numeric_date
+from ridedemand.functions.numbers import read_double
 
 # Fields per observation line.
 WEATHER_WIDTH = 48
@@ -69,8 +70,7 @@ def weather_field(parts: Column, k: int) -> Column:
     Text such as ``M``, ``T`` or ``**``, an empty cell and a missing field all
     give null; so does the text ``NaN``.
     """
-    d = F.trim(F.get(parts, k)).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return read_double(F.get(parts, k))
 
 
 def parse_weather_lines(lines: DataFrame, width: int = WEATHER_WIDTH) -> DataFrame:
@@ -115,11 +115,6 @@ def read_daily_weather_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _number(c: Column) -> Column:
-    d = F.trim(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
-
-
 def parse_daily_weather_lines(lines: DataFrame) -> DataFrame:
     """Daily rows ``file_name, line_no, obs_date, temp_c, rain_mm`` from text lines.
 
@@ -133,9 +128,9 @@ def parse_daily_weather_lines(lines: DataFrame) -> DataFrame:
     return t.select(
         "file_name",
         "line_no",
-        decode_numeric_date(_number(F.get(F.col("_p"), 0))).alias("obs_date"),
-        _number(F.get(F.col("_p"), 1)).alias("temp_c"),
-        _number(F.get(F.col("_p"), 2)).alias("rain_mm"),
+        decode_numeric_date(read_double(F.get(F.col("_p"), 0))).alias("obs_date"),
+        read_double(F.get(F.col("_p"), 1)).alias("temp_c"),
+        read_double(F.get(F.col("_p"), 2)).alias("rain_mm"),
     )
 
 

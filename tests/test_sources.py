@@ -68,3 +68,15 @@ def test_standalone_weather_jobs_on_text_files(spark, tmp_dir, data_root):
     assert out["verdicts"].count() == 48 * lines.select("wx_station").distinct().count()
     daily = run_daily_weather(spark, folder, os.path.join(tmp_dir, "daily"), text=True)
     assert daily["daily"].count() > 0 and daily["singular_values"].count() > 0
+
+
+def test_prediction_files_with_another_column_order_are_rejected(spark, tmp_dir):
+    import pytest
+
+    from ridedemand.sources.predictions import read_prediction_csv
+
+    for name, head in (("1.csv", "label,prediction"), ("2.csv", "prediction,label")):
+        with open(f"{tmp_dir}/{name}", "w") as f:
+            f.write(f"{head}\n1.0,2.0\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_prediction_csv(spark, tmp_dir, 1, "glm").collect()

@@ -110,3 +110,34 @@ def test_daily_lines_parse(spark):
     got = sorted((r.line_no, None if r.obs_date is None else str(r.obs_date), r.temp_c, r.rain_mm)
                  for r in parse_daily_weather_lines(df).collect())
     assert got == [(1, "2013-07-01", 21.0, 1.0), (3, None, None, 1.0), (4, None, 1.0, 2.0)]
+
+
+def test_field_without_readings_keeps_its_station(spark):
+    import numpy as np
+
+    from ridedemand.operators import linalg
+
+    rows = [("a", [1.0, None, 2.0]), ("a", [2.0, None, 1.0]), ("a", [4.0, None, 0.0]), ("b", [1.0, 2.0, 3.0]), ("b", [3.0, 2.5, 1.0])]
+    m = linalg.missing_as_zero(spark.createDataFrame(rows, "wx_station string, values array<double>"))
+    found = {r.wx_station: r for r in linalg.station_decompositions(linalg.station_factors(m)).collect()}
+    want = np.linalg.svd(np.array([[1, 2], [2, 1], [4, 0]], float), compute_uv=False)
+    assert set(found) == {"a", "b"} and np.allclose(found["a"].singular[:2], want)
+    assert found["a"].corr[1] == [None, None, None] and found["a"].corr[0][2] < -0.9
+
+
+def test_numbers_with_type_letters_are_text(spark):
+    from ridedemand.functions.numbers import read_double
+
+    texts = ["12d", "7F", "1.5", " 2e3 ", "x", None]
+    assert [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(read_double("t")).collect()] == [
+        None, None, 1.5, 2000.0, None, None]
+
+
+def test_daily_job_keeps_station_codes_as_text(spark, tmp_dir):
+    from ridedemand.plans.weather_reports import run_daily_weather
+
+    cells = ["9"] * 48
+    cells[3], cells[21], cells[32] = "20160101", "4.5", "0.2"
+    spark.createDataFrame([("014732", 0, ",".join(cells))], "wx_station string, row_idx long, line string").write.parquet(f"{tmp_dir}/lines")
+    out = run_daily_weather(spark, f"{tmp_dir}/lines", f"{tmp_dir}/out")
+    assert [r.wx_station for r in out["daily"].collect()] == ["014732"]
