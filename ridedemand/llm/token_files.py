@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import heapq
 import os
+import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,47 +29,61 @@ END_ID, STEP, BLOCK_IDS, MAX_BITS = 2, 256, 1 << 17, 16
 #: The vocabulary's own split into letters, single digits, signs and English endings.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
-#: Python splits words at these four signs, the vocabulary does not: texts with them are encoded as a whole.
-SEPARATORS = regex.compile(r"[\x1c-\x1f]")
+#: Python takes these four signs for white space, the vocabulary does not: texts with them are encoded as a whole.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
+#: The sign that stands for each byte in the vocabulary: visible Latin-1 signs for themselves, the rest from U+0100 on.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_SIGNS = {b: 256 + k for k, b in enumerate(HIDDEN)}
 
-class WordEncoder:
-    """Encodes texts word by word and remembers words and their pieces (emptied when ``most`` words or twice as many pieces are known).
+
+class UnknownSign(ValueError):
+    """A sign newer than Python's Unicode tables, which may take it for another kind than the vocabulary does."""
+
+
+class PieceIds(dict):
+    """Remembers the ids of every normalised piece it was asked for, as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, merge: Callable):
+        self.merge = merge
+
+    def __missing__(self, piece: str) -> bytes:
+        if not piece.isprintable() and any(unicodedata.category(sign) == "Cn" for sign in piece):
+            raise UnknownSign(piece)
+        # The merges alone: the tokenizer's other steps leave a piece whole.
+        signs = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+        self[piece] = ids = b"".join([t.id.to_bytes(4, "little") for t in self.merge(signs)])
+        return ids
+
+
+class TextEncoder:
+    """Encodes texts piece by piece and remembers pieces (emptied when ``most`` are known).
 
     No token of this vocabulary crosses white space or a piece, so the ids equal those of the whole text.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most, self.words, self.pieces = Tokenizer.from_file(path), most, {}, {}
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def word(self, word: str) -> bytes:
-        if any(s in word for s in self.special):
-            return self.ids(word)
-        out = []
-        for piece in PIECES.findall(self.tokenizer.normalizer.normalize_str(word) if not word.isascii() else word.lower()):
-            if piece not in self.pieces:
-                self.pieces[piece] = self.ids(piece)
-            out.append(self.pieces[piece])
-        return b"".join(out)
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.pieces = PieceIds(self.tokenizer.model.tokenize)
+        self.whole = [*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if SEPARATORS.search(text):
-            return self.ids(text)
-        if len(self.words) > self.most:
-            self.words = {}
-        if len(self.pieces) > 2 * self.most:
-            self.pieces = {}
-        words, known = text.split(), self.words
-        for w in set(words).difference(known):
-            known[w] = self.word(w)
-        return b"".join(map(known.__getitem__, words))
+        if not any(mark in text for mark in self.whole):
+            try:
+                return self.by_pieces(text)
+            except UnknownSign:
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def by_pieces(self, text: str) -> bytes:
+        if len(self.pieces) > self.most:
+            self.pieces.clear()
+        # The vocabulary lowers sign by sign: a capital sigma at the end of a word is no exception.
+        plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(plain)))
 
 
 def code_lengths(counts: np.ndarray, most: int = MAX_BITS) -> np.ndarray:
@@ -140,7 +155,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for b in batches:
             ids = [encoder.encode(t or "") + end for t in b["text"]]
             yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "crc": [zlib.crc32(x) for x in ids],
