@@ -27,7 +27,8 @@ TRAIN_TEXTS, MOST_WEIGHTS, FLUSH = 10_000, 20_000, 200_000
 #: Letters that a sign may stand for.
 LOOKS = {"0": "o", "1": "il", "!": "il", "|": "il", "3": "e", "4": "a", "@": "a", "5": "s", "$": "s", "7": "t", "+": "t", "8": "b", "9": "g"}
 LETTER = r"[^\W\d_]"
-DISGUISED = re.compile(rf"\S*(?:{LETTER}[0-9!|@$+*._-]+{LETTER}|({LETTER})\1\1|(?<!\S)[0-9@$!]+{LETTER}{{2}})\S*")
+#: Anchored at the start of a word, so that a long word is searched once and not again from each of its letters.
+DISGUISED = re.compile(rf"(?<!\S)(?:\S*?(?:{LETTER}[0-9!|@$+*._-]+{LETTER}|({LETTER})\1\1)|[0-9@$!]+{LETTER}{{2}})\S*")
 SPACED = re.compile(rf"(?<!\S){LETTER}(?:[ .*_-]{LETTER}){{3,}}(?!\S)")
 WORDS = re.compile(rf"{LETTER}+")
 ALPHABET = frozenset("abcdefghijklmnopqrstuvwxyzàâäáãåæçéèêëíìîïñóòôöõøœúùûüýÿß")
