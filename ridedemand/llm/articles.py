@@ -26,17 +26,28 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 CONTAINERS = frozenset("html body main article section div table tbody td ul ol dl nav header footer aside form head figure".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th blockquote pre hr title figcaption address".split())
 SIDE_TAGS = frozenset("head nav header footer aside form".split())
-SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|header|footer|cookies?|consent|notice|popup|modal|comments?|disqus|respond|related|share|social|subscribe|newsletter|widget)(?=$|[\s_\d-])", re.I)
+#: Class names of side parts.  Every word of a name must be one of these or only say where or what kind of box it is.
+SIDE_WORD = r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|sidebar|side|menu|nav[a-z]*|breadcrumbs?|header|footer|cookies?|consent|notice|popup|modal|comments?|disqus|respond|related|share|social|subscribe|newsletter|widget)"
+PLACE = r"(?:site|global|top|bottom|left|right|primary|secondary|area|bar|block|box|buttons?|container|form|links?|list|posts?|section|slot|thread|wrap(?:per)?|\d+)"
+SIDE_NAME = re.compile(rf"(?:{PLACE}[_-]+)*{SIDE_WORD}\d*(?:[_-]+(?:{SIDE_WORD}|{PLACE})\d*)*", re.I)
+#: Comments are often longer than the article, so their length does not make them the main part.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond)(?=$|[\s_\d-])", re.I)
+MAIN_TAGS = frozenset("html body main article".split())
 
+Block = tuple[tuple[str, ...], str, int]
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+
+def blocks(html: str) -> list[Block]:
     """(container path, text, characters in links) of each text block outside side parts, in page order."""
-    stack: list[tuple[str, str, bool]] = []
-    text, linked, in_link, at = [], 0, False, 0
+    stack: list[tuple[str, str, int]] = []
+    side: dict[int, bool] = {}  # numbers of the containers that look like side parts; True: comments
+    found: list[tuple[tuple[tuple[str, str, int], ...], str, int]] = []
+    text, linked, in_link, at, opened = [], 0, False, 0, 0
 
-    def block() -> tuple[tuple[str, ...], str, int] | None:
+    def block() -> None:
         words = " ".join(unescape("".join(text)).split())
-        return (tuple(s[1] for s in stack), words, linked) if words and not any(s[2] for s in stack) else None
+        if words and not any(s[0] == "head" for s in stack):
+            found.append((tuple(stack), words, linked))
 
     for m in TOKEN.finditer(html):
         if m.start() > at:
@@ -49,8 +60,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag == "a":
             in_link = not m[2]
         elif tag in BLOCKS:
-            if found := block():
-                yield found
+            block()
             text, linked = [], 0
             if tag in CONTAINERS and m[2]:
                 if any(s[0] == tag for s in stack):
@@ -59,13 +69,26 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             elif tag in CONTAINERS:
                 names = " ".join(filter(None, (x for g in NAMES.findall(m[4]) for x in g)))
                 label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names).lower().split()))[:3]])
-                stack.append((tag, label, tag in SIDE_TAGS or bool(SIDE_NAMES.search(names))))
+                opened += 1
+                if stack and stack[-1][0] == "head":  # its end tag may be left out
+                    stack.pop()
+                stack.append((tag, label, opened))
+                if tag not in MAIN_TAGS and (tag in SIDE_TAGS or any(map(SIDE_NAME.fullmatch, names.split()))):
+                    side[opened] = bool(COMMENTS.search(names))
     text.append(html[at:])
-    if found := block():
-        yield found
-
-
-def best_container(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, float]:
+    block()
+    # A container with most of the page's text, in no fewer blocks than the rest, holds the article whatever its name.
+    size: dict[int, int] = defaultdict(int)
+    count: dict[int, int] = defaultdict(int)
+    for parts, words, links in found:
+        for n in {0, *(s[2] for s in parts if s[2] in side)}:
+            size[n] += max(0, len(words) - links)
+            count[n] += 1
+    dropped = {n for n, comments in side.items() if comments or 2 * size[n] <= size[0] or 2 * count[n] < count[0]}
+    return [(tuple(s[1] for s in parts), words, links) for parts, words, links in found if dropped.isdisjoint(s[2] for s in parts)]
+
+
+def best_container(found: list[Block]) -> tuple[str, float]:
     """Path and score of the container with most text outside links; half of a block's score goes one level up."""
     scores: dict[tuple[str, ...], float] = defaultdict(float)
     for path, text, linked in found:
@@ -83,7 +106,7 @@ def host(url: str | None) -> str:
 
 def article(html: str, path: str | None) -> str:
     """Blocks inside the voted path, or inside the page's own best container where the path holds none."""
-    found = list(blocks(html))
+    found = blocks(html)
     for wanted in (path, best_container(found)[0]):
         steps = tuple(wanted.split(">")) if wanted else ()
         inside = [text for p, text, _ in found if p[: len(steps)] == steps]
@@ -97,7 +120,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            won = [best_container(list(blocks(h or ""))) for h in b["html"]]
+            won = [best_container(blocks(h or "")) for h in b["html"]]
             yield pd.DataFrame({"host": [host(u) for u in b["url"]], "path": [p for p, _ in won], "score": [s for _, s in won]})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ridedemand.llm import chat, decontaminate, mixing, quality, secret_scan, simhash, sketches, token_files, toxicity
+from ridedemand.llm import articles, chat, decontaminate, mixing, quality, secret_scan, simhash, sketches, token_files, toxicity
 from ridedemand.llm.articles import extract_articles
 from pyspark.sql import functions as F
 
@@ -122,6 +122,16 @@ def test_articles_follow_the_host(spark):
     assert {r.page_id: r.text for r in extract_articles(pages).collect()} == {1: "One & two three\n\nFour", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="has-sidebar"><p>One two</p><div class="sidebar-left">Menu</div>', "One two"),
+    ('<body><div class="content with-sidebar"><p>One two</p></div><div class="site-footer">Us</div>', "One two"),
+    ('<head><title>T</title><body><form><div class="nav">Home</div><p>One two three</p></form>', "One two three"),
+    ('<body><div class="ad">Buy one and get two today</div><article><h1>One</h1><p>Two</p></article>', "One\n\nTwo"),
+    ('<body><div class="text"><p>One two</p></div><div class="comments"><p>Me too</p><p>And me</p><p>Me three</p></div>', "One two")])
+def test_side_parts_leave_the_article(page, text):
+    assert articles.article(page, None) == text
+
+
 def test_sketch_differences_are_exact(spark):
     sets = [(0, [1, 2, 3], [2, 3, 4]), (1, [], []), (2, list(range(500)), list(range(1000, 1500))), (3, [5], [5])]
     pairs = spark.createDataFrame([(i, "k", a, b) for i, a, b in sets], "id long, kind string, a array<long>, b array<long>")
