@@ -1,7 +1,7 @@
 """Main text of web pages, from the page part that the pages of a host agree on.
 
-Every page scores its containers by the text that stands in their blocks.  The winners vote, by host, on a path of tags
-and classes without numbers; then each page is read again inside that path (or in its own winner where it has none).
+Every page scores its containers by the text that stands in their blocks, and widens the best one to the whole article.
+The winners vote, by host, on a path of tags and classes without numbers; then each page is read again inside that path (or in its own winner where it has none).
 """
 
 from __future__ import annotations
@@ -88,6 +88,23 @@ def blocks(html: str) -> list[Block]:
     return [(tuple(s[1] for s in parts), words, links) for parts, words, links in found if dropped.isdisjoint(s[2] for s in parts)]
 
 
+def whole(path: tuple[str, ...], found: list[Block]) -> tuple[str, ...]:
+    """The path, or the outermost part around it that adds text of the same article, such as a title above sections.
+
+    Around an article, and in the body itself, only text that stands in no part of its own counts as added.
+    """
+    tags = [p.split(".")[0] for p in path]
+    best = len(path)
+    for n in range(len(path) - 1, 0, -1):
+        in_article = not {"article", "main"}.isdisjoint(tags[n:])
+        if tags[n - 1] == "html" or tags[n - 1] == "body" and in_article:
+            break
+        direct = in_article or tags[n - 1] == "body"
+        if any(len(words) > linked and p[:n] == path[:n] and (len(p) == n if direct else p[:best] != path[:best]) for p, words, linked in found):
+            best = n
+    return path[:best]
+
+
 def best_container(found: list[Block]) -> tuple[str, float]:
     """Path and score of the container with most text outside links; half of a block's score goes one level up."""
     scores: dict[tuple[str, ...], float] = defaultdict(float)
@@ -96,7 +113,7 @@ def best_container(found: list[Block]) -> tuple[str, float]:
             if len(path) > up:
                 scores[path[: len(path) - up]] += (len(text) - 2 * linked) / 2**up
     path = max(scores, key=lambda p: (scores[p], -len(p), p), default=())
-    return ">".join(path), float(scores.get(path, 0.0))
+    return ">".join(whole(path, found)), float(scores.get(path, 0.0))
 
 
 def host(url: str | None) -> str:
@@ -108,7 +125,7 @@ def article(html: str, path: str | None) -> str:
     """Blocks inside the voted path, or inside the page's own best container where the path holds none."""
     found = blocks(html)
     for wanted in (path, best_container(found)[0]):
-        steps = tuple(wanted.split(">")) if wanted else ()
+        steps = whole(tuple(wanted.split(">")), found) if wanted else ()
         inside = [text for p, text, _ in found if p[: len(steps)] == steps]
         if wanted and inside:
             return "\n\n".join(inside)

@@ -132,6 +132,15 @@ def test_side_parts_leave_the_article(page, text):
     assert articles.article(page, None) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<body><article><h1>Title</h1><p>Opening</p><section>One two three four</section><section>Five six seven eight</section></article><div>Us</div>",
+    "<body><div class='a'><h1>Title</h1><div><p>Opening</p></div><div class='b'><ul><li>One two three four<li>Five six seven eight</ul></div></div>",
+    "<body><h1>Title</h1><p>Opening</p><div>One two three four</div><div>Five six seven eight</div>"])
+def test_articles_keep_titles_above_their_parts(page):
+    path = articles.best_container(articles.blocks(page))[0]
+    assert articles.article(page, path) == "Title\n\nOpening\n\nOne two three four\n\nFive six seven eight"
+
+
 def test_sketch_differences_are_exact(spark):
     sets = [(0, [1, 2, 3], [2, 3, 4]), (1, [], []), (2, list(range(500)), list(range(1000, 1500))), (3, [5], [5])]
     pairs = spark.createDataFrame([(i, "k", a, b) for i, a, b in sets], "id long, kind string, a array<long>, b array<long>")
