@@ -2,8 +2,8 @@
 
 A random walk reads the words of an item-sized window and repeats or advances at each step by one bit of the word's
 hash (the CGK embedding): windows a few edits apart then agree at most steps.  Each repetition samples a few steps of
-one walk as a key; windows and items that share a key are compared by exact edit distance.  Repetitions are added
-until simulated edits of the items reach the target recall.
+one walk as a key, always inside the item; windows and items that share a key are compared by exact edit distance.
+Repetitions are added until simulated copies of every item length reach the target recall.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from ridedemand.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-EDITS, RECALL, STEPS, SAMPLED, MOST_WALKS, BLOCK_ITEMS = 0.1, 0.95, 16, 5, 24, 20_000
+EDITS, RECALL, STEPS, SAMPLED, MOST_WALKS, BLOCK_ITEMS = 0.1, 0.95, 10, 5, 24, 20_000
+#: Fewest words that a walk passes where the item allows it; simulated copies for each item length.
+SPAN, COPIES = 4, 100
 
 
 def edit_distance(item: np.ndarray, window: np.ndarray, most: int) -> int:
@@ -43,23 +45,45 @@ class Items:
         self.vocabulary = {w: k for k, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.hashes = np.array([0] + [xxhash.xxh64_intdigest(w.encode("utf-8", "replace"), seed) for w in self.vocabulary], np.uint64)
         self.items = [(i, np.array([self.vocabulary[w] for w in ws])) for i, ws in words if ws]
-        self.shortest = min((len(w) for _, w in self.items), default=1)
         self.sets = [frozenset(w.tolist()) for _, w in self.items]
         self.edits, self.walks, rng = edits, [], np.random.default_rng(seed)
-        copies = [(k, self.changed(w, rng)) for k, (_, w) in enumerate(self.items) for _ in range(2)]
-        line = np.concatenate([np.append(w, [0] * STEPS) for _, w in copies]) if copies else np.zeros(1, np.int64)
-        owner = np.repeat(np.arange(len(copies)), [len(w) + STEPS for _, w in copies])
-        found = np.zeros(len(copies), bool)
-        while self.items and len(self.walks) < MOST_WALKS and (not self.walks or found.mean() < recall):
-            steps, turn = np.sort(rng.choice(STEPS, SAMPLED, replace=False)), int(rng.integers(0, 64 - STEPS))
-            part, by_key = rng.random(), defaultdict(list)
-            for k, (_, w) in enumerate(self.items):
-                at = int(part * max(0, len(w) - STEPS))  # where in the item this walk begins
-                by_key[int(self.keys(np.append(w, [0] * STEPS), np.array([at]), steps, turn)[0])].append((k, at))
-            self.walks.append((steps, turn, np.array(sorted(by_key), np.uint64), dict(by_key)))
+        by_steps: dict[int, list[int]] = defaultdict(list)
+        for k, (_, w) in enumerate(self.items):
+            by_steps[min(STEPS, len(w))].append(k)  # so that a walk from an item's first word stays inside
+        for steps, members in sorted(by_steps.items()):
+            self.add_walks(steps, members, recall, rng)
+
+    def add_walks(self, most_steps: int, members: list[int], recall: float, rng: np.random.Generator) -> None:
+        """Walks of so many steps for these items, until copies of every item length are found at the target recall."""
+        lengths: dict[int, list[int]] = defaultdict(list)
+        for k in members:
+            lengths[len(self.items[k][1])].append(k)
+        owner = np.array([k for same in lengths.values() for k in rng.choice(same, COPIES)])
+        size = np.array([len(self.items[k][1]) for k in owner])
+        around = lambda: rng.integers(1, len(self.hashes), STEPS)  # a copy stands between words of the benchmark
+        parts = [np.concatenate([around(), self.changed(self.items[k][1], rng), around()]) for k in owner]
+        line, begins = np.concatenate(parts), np.cumsum([0, *map(len, parts)])[:-1]
+        found = np.zeros(len(owner), bool)
+        for _ in range(MOST_WALKS):
+            steps, turn = np.sort(rng.choice(most_steps, min(SAMPLED, most_steps), replace=False)), int(rng.integers(0, 64 - STEPS))
+            by_key, least = defaultdict(list), STEPS
+            for k in members:
+                item = self.items[k][1]
+                starts = np.arange(len(item))
+                keys, last = self.keys(item, starts, steps, turn)
+                inside = starts[(last < len(item)) & (last - starts + 1 >= min(SPAN, len(item)))]
+                inside = inside if len(inside) else starts[last < len(item)][:1]
+                at = int(inside[int(rng.integers(len(inside)))])  # where in the item this walk begins
+                by_key[int(keys[at])].append((k, at))
+                least = min(least, int(last[at]) - at + 1)
+            self.walks.append((steps, turn, least, np.array(sorted(by_key), np.uint64), dict(by_key)))
             for start, hits in self.hits(line, self.walks[-1]):
-                c = owner[start]
-                found[c] |= any(k == copies[c][0] for k, _ in hits)
+                c = int(np.searchsorted(begins, start, "right")) - 1
+                off = start - int(begins[c]) - STEPS
+                found[c] |= any(k == owner[c] and abs(off - at) <= int(self.edits * size[c]) for k, at in hits)
+            if all(found[size == n].mean() >= recall for n in lengths):
+                return
+        raise ValueError(f"{MOST_WALKS} walks do not find {recall:.0%} of the copies of every item with {self.edits:.0%} of its words changed")
 
     def changed(self, words: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """The words with as many random edits as still count as a copy."""
@@ -69,26 +93,26 @@ class Items:
             out[at:at + (kind != 1)] = [] if kind == 0 and len(out) > 1 else [0]
         return np.array(out)
 
-    def keys(self, words: np.ndarray, starts: np.ndarray, steps: np.ndarray, turn: int) -> np.ndarray:
-        """One key for each start: the words under the walk at the sampled steps."""
-        at, key = starts.copy(), np.zeros(len(starts), np.uint64)
+    def keys(self, words: np.ndarray, starts: np.ndarray, steps: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each start, the words under the walk at the sampled steps as one key, and the place of the last one."""
+        at, key, last = starts.copy(), np.zeros(len(starts), np.uint64), starts
         for step in range(int(steps[-1]) + 1):
             here = words[np.minimum(at, len(words) - 1)]
             if step in steps:
-                key = key * np.uint64(1_000_003) + here.astype(np.uint64) + np.uint64(1)
+                key, last = key * np.uint64(1_000_003) + here.astype(np.uint64) + np.uint64(1), at.copy()
             at += ((self.hashes[here] >> np.uint64(turn + step)) & np.uint64(1)).astype(np.int64)
-        return key
+        return key, last
 
     def hits(self, words: np.ndarray, walk: tuple) -> Iterator[tuple[int, list[tuple[int, int]]]]:
         """Starts whose key is an item's, with the items and the walk's place in them."""
-        steps, turn, sorted_keys, by_key = walk
-        # A key can only match where most of the next words are the benchmark's own.
+        steps, turn, least, sorted_keys, by_key = walk
+        # A key can only match where all words that the shortest walk passes are the benchmark's own.
         known = np.concatenate([[0], np.cumsum(words > 0)])
-        upto = np.minimum(np.arange(len(words)) + 6, len(words))
-        starts = np.flatnonzero((words > 0) & (known[upto] - known[:-1] >= min(5, self.shortest)))
+        starts = np.arange(max(0, len(words) - least + 1))
+        starts = starts[known[starts + least] - known[starts] == least]
         if not len(starts):
             return
-        keys = self.keys(words, starts, steps, turn)
+        keys, _ = self.keys(words, starts, steps, turn)
         place = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
         for hit in np.flatnonzero(sorted_keys[place] == keys):
             yield int(starts[hit]), by_key[int(keys[hit])]

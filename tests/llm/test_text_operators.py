@@ -93,6 +93,17 @@ def test_benchmark_passages_with_edits(spark):
     assert decontaminate.passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_between_benchmark_words():
+    words = [f"w{k}" for k in range(300)]
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(words, n)) for n in range(1, 20) for _ in range(10)]
+    items = decontaminate.Items(list(enumerate(texts)))
+    around = [" ".join(rng.choice(words, 20)) for _ in texts]
+    found = {(t, i) for t, i, _, n in items.search([f"{a} {x} {a}" for a, x in zip(around, texts)]) if n == 0}
+    assert all((k, k) in found for k in range(len(texts)) if len(texts[k].split()) < 10)
+    assert sum((k, k) in found for k in range(len(texts))) >= 0.95 * len(texts)
+
+
 def test_quality_rules_learn_a_sign_of_junk(spark):
     docs = documents(spark, [f"{PROSE} {k}" if k % 2 else f"{PROSE} {k}".replace(" ", "$$$ ") for k in range(80)] + [None])
     labels = docs.where("doc_id < 80").select("doc_id", (F.col("doc_id") % 2).alias("quality"))
