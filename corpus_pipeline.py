@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridedemand.llm.common import table
+from ridedemand.llm.common import stored, table
 from ridedemand.llm.decontaminate import passages
 from ridedemand.llm.mixing import mix
 from ridedemand.llm.quality import score_quality, training_labels
@@ -26,10 +26,13 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The row with the smallest doc_id of every near-duplicate group; rows may share a doc_id or have none."""
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus/keyed-rows")
+    groups = near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    return rows.join(first, "row_key", "left_semi").drop("row_key")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ridedemand.llm import articles, chat, decontaminate, mixing, quality, secret_scan, simhash, sketches, token_files, toxicity
 from ridedemand.llm.articles import extract_articles
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def test_near_duplicate_groups_equal_brute_force(spark, odd):
     assert simhash.near_duplicate_groups(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    other = "rain fell all night on the tin roof of the small station while nobody waited for the last train to the coast"
+    docs = spark.createDataFrame([(1, PROSE), (1, other), (None, other.upper()[::-1]), (0, PROSE), (None, PROSE)], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, PROSE), (1, other), (0, other.upper()[::-1])])
+
+
 def test_links_of_close_fingerprints_are_complete(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(-2**62, 2**62, 60)
