@@ -27,9 +27,11 @@ TRAIN_TEXTS, MOST_WEIGHTS, FLUSH = 10_000, 20_000, 200_000
 #: Letters that a sign may stand for.
 LOOKS = {"0": "o", "1": "il", "!": "il", "|": "il", "3": "e", "4": "a", "@": "a", "5": "s", "$": "s", "7": "t", "+": "t", "8": "b", "9": "g"}
 LETTER = r"[^\W\d_]"
+SIGN = r"[013-57-9|@$+]"
+#: Words with signs between, before or after letters, or with a letter three times; an exclamation mark at the end is none.
 #: Anchored at the start of a word, so that a long word is searched once and not again from each of its letters.
-DISGUISED = re.compile(rf"(?<!\S)(?:\S*?(?:{LETTER}[0-9!|@$+*._-]+{LETTER}|({LETTER})\1\1)|[0-9@$!]+{LETTER}{{2}})\S*")
-SPACED = re.compile(rf"(?<!\S){LETTER}(?:[ .*_-]{LETTER}){{3,}}(?!\S)")
+DISGUISED = re.compile(rf"(?<!\S)(?:\S*?(?:{LETTER}[0-9!|@$+*._-]+{LETTER}|({LETTER})\1\1|{LETTER}[!*._-]*{SIGN}|(?:{SIGN}|!){LETTER})|[0-9@$!]+{LETTER}{{2}})\S*")
+SPACED = re.compile(rf"(?<!\S)(?:{LETTER}|{SIGN}|!)(?:[ .*_-](?:{LETTER}|{SIGN}|!)){{3,}}(?!\S)")
 WORDS = re.compile(rf"{LETTER}+")
 ALPHABET = frozenset("abcdefghijklmnopqrstuvwxyzàâäáãåæçéèêëíìîïñóòôöõøœúùûüýÿß")
 
@@ -64,10 +66,20 @@ def restore(word: str, model: dict[str, float]) -> str:
     return max(paths.values())[1]
 
 
-def restored(text: str, model: dict[str, float]) -> str:
-    """The text with every disguised word restored; all else stays."""
-    text = SPACED.sub(lambda m: restore(re.sub(r"[ .*_-]", "", m[0]), model), text)
-    return DISGUISED.sub(lambda m: restore(m[0], model), text)
+def restored(text: str, model: dict[str, float], memory: dict[str, str] | None = None) -> str:
+    """The text with every disguised word restored; all else stays.  ``memory`` keeps restored words for later texts."""
+    memory = {} if memory is None else memory
+
+    def word(found: str) -> str:
+        core = found.rstrip("!?.,;:")
+        if core not in memory:
+            memory[core] = restore(core, model)
+        return memory[core] + found[len(core):]
+
+    def joined(m: re.Match[str]) -> str:
+        return word(re.sub(r"[ .*_-]", "", m[0])) if WORDS.search(m[0]) else m[0]  # numbers alone stay
+
+    return DISGUISED.sub(lambda m: word(m[0]), SPACED.sub(joined, text))
 
 
 def letter_model(docs: DataFrame) -> dict[str, float]:
@@ -113,10 +125,12 @@ class Scorer:
     """Restores texts and weighs their words; remembers words it has seen, up to a bound."""
 
     def __init__(self, model: dict[str, float], weights: dict[str, float]):
-        self.model, self.weights, self.seen = model, weights, {}
+        self.model, self.weights, self.seen, self.memory = model, weights, {}, {}
 
     def words(self, text: str | None) -> set[str]:
-        return set(restored(text or "", self.model).lower().split())
+        if len(self.memory) > FLUSH:
+            self.memory = {}
+        return set(restored(text or "", self.model, self.memory).lower().split())
 
     def weight(self, raw: str) -> float:
         return max((self.weights.get(b, 0.0) for w in WORDS.findall(raw) for b in beginnings(w)), default=0.0)

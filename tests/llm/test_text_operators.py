@@ -125,6 +125,9 @@ def test_disguised_words_are_restored(spark):
     for disguised in ("1d10t", "i d i o t", "idiiiiot", "i.d.i.o.t"):
         assert toxicity.restored(f"an {disguised} said", model) == "an idiot said"
     assert toxicity.restored(PROSE, model) == PROSE
+    for disguised in ("idio7", "idi07", "1d107", "i d 1 0 t", "1 d 1 0 7"):
+        assert toxicity.restored(f"an {disguised} said", model) == "an idiot said"
+    assert toxicity.restored("said so! 1 2 3 4 5", model) == "said so! 1 2 3 4 5"
 
 
 def test_toxicity_finds_disguised_words(spark):
