@@ -1,6 +1,6 @@
 """Text fingerprints whose difference tells what changed: invertible Bloom lookup tables over paragraph pieces.
 
-A text is a set of digests, one for each piece of a paragraph (a sentence, or eight words of a longer one).  Every
+A text is a set of digests, one for each piece of a paragraph (a sentence, or eight words of a longer one); repeats count.  Every
 digest is added to one cell in each of three tables; a cell holds a count, the XOR of its digests and the XOR of their
 check hashes.  Subtracting two texts' cells cancels what they share.  A cell left with one digest gives it away, which
 uncovers others (peeling).  Pairs that do not peel are tried again with larger tables.
@@ -17,9 +17,21 @@ PIECE = r"(?:[^\s.]+[ \t]+){0,7}\S+\s*"
 TABLES, ROUNDS, ATTEMPTS = 3, 2, 12
 
 
+def numbered(found: Column) -> Column:
+    """Sorted digests with repeats made distinct: the n-th repeat of a digest becomes the hash of both."""
+    begins = F.filter(F.transform(found, lambda d, i: F.when((i == 0) | (F.get(found, i - 1) != d), i)), lambda i: i.isNotNull())
+    runs = lambda at: F.transform(at, lambda i, k: F.transform(
+        F.sequence(F.lit(0), F.coalesce(F.get(at, k + 1), F.size(found)) - i - 1),
+        lambda n: F.when(n == 0, F.get(found, i)).otherwise(F.xxhash64(F.get(found, i), n))))
+    return F.flatten(F.get(F.transform(F.array(begins), runs), F.lit(0)))
+
+
 def digests(text: Column) -> Column:
-    """Distinct digests of a text's pieces; none for a null or empty text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p)))
+    """Distinct digests of a text's pieces, one for each time a piece occurs; none for a null or empty text."""
+    pieces = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
+    # As a lambda's variable the sorted array is made once, not again for each digest.
+    return F.get(F.transform(F.array(F.array_sort(pieces)), lambda found: F.when(
+        F.size(F.array_distinct(found)) == F.size(found), found).otherwise(numbered(found))), F.lit(0))
 
 
 def fingerprint(text: Column, pieces: Column) -> Column:

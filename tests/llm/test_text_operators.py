@@ -169,6 +169,15 @@ def test_sketch_differences_are_exact(spark):
     assert {r.id: r.differing for r in sketches.differences(pairs).collect()} == {0: 2, 1: 0, 2: 1000, 3: 0}
 
 
+def test_repeated_pieces_count(spark):
+    line, other = "The same line again. ", "Something else here. "
+    texts = [(0, line * 900, line * 600 + other * 300), (1, line * 3 + other, line * 3 + other), (2, "", None)]
+    rows = spark.createDataFrame(texts, "id long, a string, b string").select("id", F.lit("k").alias("kind"), *(sketches.digests(F.col(c)).alias(c) for c in "ab"))
+    assert all(len(set(r.a)) == len(r.a) for r in rows.collect())
+    near = {r.id: r.likeness for r in sketches.likeness(rows).collect()}
+    assert near[1] == near[2] == 1 and abs(near[0] - 2 / 3) < 0.01
+
+
 def test_chat_examples_can_be_read_back(spark):
     rows = [(1, 0, "user", "a\\<|im_end|>\n"), (1, 1, "assistant", "b<|"), (1, 2, "user", None), (1, 3, "assistant", "c"),
             (2, None, None, "x"), (2, 0, "user", "y")]
