@@ -16,6 +16,11 @@ from ridedemand.shipping import ship_by_value
 ship_by_value(__name__)
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A value in quotes or after a sign of assignment that follows a word for secrets, of any length and signs.
+ASSIGNED = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|token|secret|key|auth(?:orization)?|credentials?|bearer)(?:[_-]?\w{1,20})?["']?"""
+                      r"""(?:\s{0,5}(?:=>|:=|[:=]|\bis\b)\s{0,5}(?:bearer\s|basic\s)?|\s{1,5}(?=["'`]))(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|([^\s"'`]+))""", re.I)
+#: One of these is in every text that the pattern above can match; looking for them first is much faster.
+SECRET_WORDS = ("pass", "pwd", "token", "secret", "key", "auth", "credential", "bearer")
 HINTS = re.compile(r"pass(?:word|wd)?|token|secret|key|auth|credential|bearer", re.I)
 FEATURES = ["length", "changes", "covered", "path", "hint", "assigned"]
 TRAIN_FINDINGS, DICTIONARY = 20_000, 5_000
@@ -28,6 +33,19 @@ def dictionary(docs: DataFrame, most: int = DICTIONARY) -> frozenset[str]:
     return frozenset(r["word"] for r in rows)
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate: long runs of key characters, and values given to a word for secrets."""
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    low = text.lower()
+    for m in ASSIGNED.finditer(text) if any(w in low for w in SECRET_WORDS) else ():
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 4:  # without quotes, a separator at the end is not part of the value
+            end = start + len(text[start:end].rstrip(",;"))
+        if end > start:
+            found.add((start, end))
+    return sorted(found)
+
+
 def features(text: str, start: int, found: str, words: frozenset[str]) -> list[float]:
     """Length, share of neighbouring characters of another kind, share covered by words, path signs, words before."""
     kind = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in found]
@@ -45,8 +63,8 @@ def candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = [(d, m.start(), m[0], *features(t, m.start(), m[0], words))
-                    for d, t in zip(b["doc_id"].tolist(), b["text"]) if t for m in CANDIDATE.finditer(t)]
+            rows = [(d, start, t[start:end], *features(t, start, t[start:end], words))
+                    for d, t in zip(b["doc_id"].tolist(), b["text"]) if t for start, end in spans(t)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "found", *FEATURES])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(

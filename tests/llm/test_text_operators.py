@@ -193,3 +193,10 @@ def test_forest_removes_false_findings(spark):
     labelled = found.where("doc_id < 40").withColumn("label", (~F.col("found").startswith("river")).cast("int"))
     kept = secret_scan.secrets(found, labelled).where("doc_id >= 40").collect()
     assert len(kept) == 20 and not any(r.found.startswith("river") for r in kept)
+
+
+@pytest.mark.parametrize("text, value", [  # credentials made up for this test
+    ('password = "S3cret!pw"', "S3cret!pw"), ("DB_PASSWORD=hunter2; next", "hunter2"), ('{"token": "a b$c"}', "a b$c"),
+    ("the password is 'pa ss'", "pa ss"), ("Authorization: Bearer x.y~z", "x.y~z")])
+def test_assigned_values_of_any_form_are_candidates(text, value):
+    assert value in [text[a:b] for a, b in secret_scan.spans(text)]
