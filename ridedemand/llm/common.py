@@ -26,3 +26,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case, every other sign as it is."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
