@@ -80,6 +80,23 @@ def calendar_parts(df, ts: str = "start_ts", prefix: str = ""):
     )
 
 
+def wall_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` on the same clock; no time zone shifts it."""
+    t = _col(c)
+    minutes = (F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
+def reading_time(day: Column | str, hhmm: Column | str) -> Column:
+    """A date and the number ``HHMM`` (5 is 00:05) as ``timestamp_ntz``; null unless the number is a time of day."""
+    n = _col(hhmm)
+    whole = F.when((n == F.floor(n)) & (n >= 0) & (n < 2400), n.cast("int"))
+    d = _col(day)
+    return F.try_make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d), F.floor(whole / 100).cast("int"), whole % 100, F.lit(0).cast("decimal(16,6)")
+    )
+
+
 def decode_numeric_date(c: Column | str) -> Column:
     """A date stored as the number ``yyyyMMdd`` (possibly as a double) to ``date``.
 

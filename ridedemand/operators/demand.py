@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedemand.functions.calendar import iso_week, iso_year, is_weekday
+from ridedemand.operators.ordering import row_positions
 
 
 def departures(trips: DataFrame) -> DataFrame:
@@ -307,6 +308,48 @@ def bike_daily_usage(trips: DataFrame) -> DataFrame:
     )
 
 
+def demand_subtotals(trips: DataFrame) -> DataFrame:
+    """Trips and distinct bikes for every way to keep or pool station, year and month.
+
+    All lines but header lines count.  A pooled column is null and marked in
+    ``all_stations``, ``all_years`` or ``all_months``, which tells it from an
+    unreadable value.  Trips are first counted per station, month and bike, so
+    only those counts are repeated for the eight ways.
+    """
+    kept = ["station_id", "year", "month"]
+    per_bike = (
+        trips.filter(~F.col("is_header"))
+        .groupBy(F.col("start_id").alias("station_id"), F.year("start_ts").alias("year"), F.month("start_ts").alias("month"), "bike")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ways = [[c for i, c in enumerate(kept) if way >> i & 1] for way in range(8)]
+    pooled = [F.grouping(c).cast("boolean").alias(a) for c, a in zip(kept, ("all_stations", "all_years", "all_months"))]
+    totals = per_bike.groupingSets([[F.col(c) for c in (*way, "bike")] for way in ways], *kept, "bike").agg(F.sum("n").alias("n"), *pooled)
+    return totals.groupBy(*kept, "all_stations", "all_years", "all_months").agg(
+        F.sum("n").alias("trips"), F.count("bike").alias("bikes")
+    )
+
+
+def trip_duration_ranks(trips: DataFrame) -> DataFrame:
+    """Every counted departure with a finite duration, in the order of all durations, longest first.
+
+    ``row_no`` numbers the trips from 1; equal durations share
+    ``duration_rank`` (1 + the number of longer trips) and ``percentile`` (the
+    share of trips that are no longer).
+    """
+    rows = departures(trips).filter(F.abs("duration_s") < float("inf")).select(
+        "duration_s", F.col("start_id").alias("station_id"), "start_ts", F.col("bike").alias("bike_id")
+    )
+    order = [F.col("duration_s").desc(), "start_ts", "station_id", F.col("bike_id").asc_nulls_first()]
+    placed = row_positions(rows, order)
+    ranks = placed.groupBy("duration_s").agg(F.min("position").alias("longer"))
+    total = placed.agg(F.count(F.lit(1)).alias("total"))
+    return placed.join(ranks, "duration_s").join(F.broadcast(total)).select(
+        (F.col("position") + 1).alias("row_no"), (F.col("longer") + 1).alias("duration_rank"),
+        ((F.col("total") - F.col("longer")) / F.col("total")).alias("percentile"), "duration_s", "station_id", "start_ts", "bike_id",
+    )
+
+
 def weekday_weekend_ratio(daily: DataFrame) -> DataFrame:
     """Per station, mean daily departures on weekdays against weekend days.
 

@@ -138,14 +138,15 @@ def fit_ridge_by_group(df: DataFrame, keys, features, label: str = "label", reg_
     return mom.mapInPandas(_solve_factory(len(features), float(reg_param), keys), schema)
 
 
-def score_by_group(df: DataFrame, models: DataFrame, keys, features, out: str = "prediction") -> DataFrame:
+def score_by_group(df: DataFrame, models: DataFrame, keys, features, out: str = "prediction", how: str = "inner") -> DataFrame:
     """Add ``out`` = intercept + coefficients . features using each row's group model.
 
     ``models`` has one row per group, so Spark broadcasts it at run time when
-    its measured size allows and shuffles both sides otherwise.
+    its measured size allows and shuffles both sides otherwise.  With
+    ``how="left"`` rows of a group without a model stay, with a null ``out``.
     """
     pred = F.col("intercept")
     for i, f in enumerate(features):
         pred = pred + F.col("coefficients")[i] * F.col(f).cast("double")
-    joined = df.join(models.select(*keys, "intercept", "coefficients"), list(keys), "inner")
+    joined = df.join(models.select(*keys, "intercept", "coefficients"), list(keys), how)
     return joined.withColumn(out, pred).drop("intercept", "coefficients")

@@ -243,8 +243,47 @@ def previous_row(
     return joined.select(*[F.col(c) for c in df.columns], *prev)
 
 
-def slice_rows(df: DataFrame, start: int | None = None, stop: int | None = None, order_by: str = "row_idx") -> DataFrame:
-    """Rows whose 0-based position ``order_by`` lies in ``[start, stop)``."""
+def adjacent_row(
+    df: DataFrame, cols, order_by, keys, bucket: Column, after: bool = False, prefix: str = "prev_"
+) -> DataFrame:
+    """Add ``prefix + c`` with the ``c`` of the row before (or ``after``) each row, null where there is none.
+
+    Rows of equal ``keys`` are ordered by the columns ``order_by``, nulls
+    first.  ``bucket`` cuts a key's rows into runs that follow each other in
+    that order (the month of a time, for example), so a key with very many
+    rows is worked on in many tasks; only the outermost row of each run is
+    carried to the next run.
+    """
+    keys, cols, order_by = list(keys), list(cols), list(order_by)
+    way = (lambda c: F.col(c).desc_nulls_last()) if after else (lambda c: F.col(c).asc_nulls_first())
+    inside = Window.partitionBy(*keys, "_bk").orderBy(*[way(c) for c in order_by])
+    carried = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    rows = df.withColumn("_bk", bucket).select(
+        "*", F.row_number().over(inside).alias("_p"), F.lag(carried).over(inside).alias("_near")
+    )
+    outermost = (F.min_by if after else F.max_by)(carried, F.struct(*order_by))
+    runs = rows.groupBy(*keys, "_bk").agg(outermost.alias("_edge"))
+    runs = runs.select(*keys, "_bk", F.lag("_edge").over(Window.partitionBy(*keys).orderBy(way("_bk"))).alias("_far"))
+    near = F.when(F.col("_p") == 1, F.col("_far")).otherwise(F.col("_near"))
+    joined = rows.join(runs, [*keys, "_bk"], "left")
+    return joined.select(*df.columns, *[near.getField(f"c{i}").alias(prefix + c) for i, c in enumerate(cols)])
+
+
+def running_sums(df: DataFrame, cols, order_by: str, bucket_size: int = BUCKET_ROWS) -> DataFrame:
+    """Replace ``cols`` by their running sums in the order of the integer column ``order_by``, without one-task windows."""
+    cols = list(cols)
+    rows = _bucketed(df, order_by, bucket_size)
+    inside = Window.partitionBy("_bk").orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)  # one row a bucket
+    totals = rows.groupBy("_bk").agg(*[F.sum(c).alias(f"_t{i}") for i, c in enumerate(cols)])
+    totals = totals.select("_bk", *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_t{i}") for i in range(len(cols))])
+    sums = {c: F.sum(c).over(inside) for c in cols}
+    joined = rows.withColumns(sums).join(totals, "_bk")
+    return joined.select(*[(F.col(c) + F.col(f"_t{cols.index(c)}")).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def slice_rows(df: DataFrame, start: int | Column | None = None, stop: int | Column | None = None, order_by: str = "row_idx") -> DataFrame:
+    """Rows whose 0-based position ``order_by`` lies in ``[start, stop)``; the bounds may differ by row."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(order_by) >= start)

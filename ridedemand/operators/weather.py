@@ -71,11 +71,12 @@ def city_daily_weather(daily: DataFrame) -> DataFrame:
     return daily.groupBy("obs_date").agg(F.avg("temp_c").alias("temp_c"), F.avg("rain_mm").alias("rain_mm"))
 
 
-def monthly_weather(daily: DataFrame, keys=("file_name",)) -> DataFrame:
+def monthly_weather(daily: DataFrame, keys=("file_name",), files: DataFrame | None = None) -> DataFrame:
     """Per key and month of year 1-12 (years pooled): days with a date and mean temperature and rain.
 
     Every key gets all twelve months; an empty month has zero days and null
-    means.
+    means.  ``files`` holds the keys to report, also those without a daily
+    row (a file of blank lines); by default the keys of ``daily``.
     """
     spark: SparkSession = daily.sparkSession
     dated = daily.filter(F.col("obs_date").isNotNull())
@@ -83,7 +84,7 @@ def monthly_weather(daily: DataFrame, keys=("file_name",)) -> DataFrame:
         F.count(F.lit(1)).alias("days"), F.avg("temp_c").alias("temp_c"), F.avg("rain_mm").alias("rain_mm")
     )
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    grid = daily.select(*keys).distinct().join(F.broadcast(months), how="inner")
+    grid = (daily if files is None else files).select(*keys).distinct().join(F.broadcast(months), how="inner")
     return grid.join(agg, [*keys, "month"], "left").select(
         *keys, "month", F.coalesce("days", F.lit(0)).cast("long").alias("days"), "temp_c", "rain_mm"
     )

@@ -9,12 +9,16 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridedemand.operators import approx, clustering, demand, graph, metrics, regression, weather
+from ridedemand.operators import approx, clustering, demand, graph, metrics, regression, trip_weather, weather
 from ridedemand.operators.cleaning import birth_year_fill_value, impute_birth_year
+from ridedemand.operators.ordering import row_positions
 from ridedemand.plans.trip_reports import _trips
 from ridedemand.plans.weather_reports import daily_weather_features
 from ridedemand.session import checkpoint_root, data_path, run_folder
+from ridedemand.sources.predictions import read_predictions
+from ridedemand.sources.sinks import write_named_files
 from ridedemand.sources.trips import read_trip_records, typed_trips
+from ridedemand.sources.weather import parse_weather_lines, read_weather_lines
 
 FEATURES = ("iso_week", "is_weekday")
 WEATHER_FEATURES = ("iso_week", "is_weekday", "temp_c", "rain_mm")
@@ -170,6 +174,83 @@ def glm_weather_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.col("days") >= 2)
 
 
+def _weather_days(trips: DataFrame, lines: DataFrame) -> DataFrame:
+    """Station-days with temperature and rain, ``label`` = departures; written once."""
+    daily = demand.station_daily_demand(trips).withColumn("label", F.col("demand").cast("double"))
+    city = weather.city_daily_weather(weather.daily_weather(weather.filled_weather(parse_weather_lines(lines))))
+    return _materialized(_with_weather(daily, city).filter(F.col("temp_c").isNotNull() & F.col("rain_mm").isNotNull()))
+
+
+def held_out_predictions(days: DataFrame, seed: int = 11) -> DataFrame:
+    """Test-day predictions of every station's demand model without (``glm``) and with (``glm_weather``) weather.
+
+    About 60% of a station's days train; both models share the split, which
+    depends on seed, station and date alone.
+    """
+    split = regression.split_label(days, (0.6, 0.4), seed, ("station_id", "trip_date"))
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    both = None
+    for name, features in (("glm", FEATURES), ("glm_weather", WEATHER_FEATURES)):
+        scored = regression.score_by_group(test, _per_station_models(train, features), ["station_id"], list(features), how="left")
+        rows = scored.select(F.lit(name).alias("model_name"), "station_id", "trip_date", "label", "prediction")
+        both = rows if both is None else both.unionByName(rows)
+    return both
+
+
+def run_prediction_files(spark: SparkSession, trips_path: str, weather_path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Standalone job: write every station's held-out predictions as ``<out_dir>/<model>/<station_id>.csv``.
+
+    Returns the predictions and, per model and station, the normalized error
+    of the files as the error report reads them.
+    """
+    predictions = _materialized(held_out_predictions(_weather_days(typed_trips(read_trip_records(spark, trips_path)), read_weather_lines(spark, weather_path))))
+    errors = None
+    for run, model in enumerate(("glm", "glm_weather")):
+        rows = predictions.filter(F.col("model_name") == model).drop("model_name")
+        names = write_named_files(rows, "station_id", ["trip_date"], f"{out_dir}/{model}", ".csv", "csv", header=True)
+        if names:
+            read = metrics.normalized_error(read_predictions(spark, f"{out_dir}/{model}", run, model), ["model_name", "station_id"])
+            errors = read if errors is None else errors.unionByName(read)
+    return predictions, errors
+
+
+def station_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of every station with and without weather, also written as one file per model and station."""
+    predictions, _ = run_prediction_files(
+        spark, data_path(data_dir, "trip_records"), data_path(data_dir, "weather_lines"), run_folder(spark, "station_prediction_files")
+    )
+    return predictions
+
+
+def station_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations ranked by the change in daily departures per degree of temperature and per millimetre of rain."""
+    days = _weather_days(_trips(spark, data_dir), read_weather_lines(spark, data_path(data_dir, "weather_lines")))
+    means = days.groupBy("station_id").agg(F.avg("label").alias("mean_departures"))
+    fits = _per_station_models(days, WEATHER_FEATURES).filter(F.col("n") >= 2).join(means, "station_id").select(
+        "station_id", F.col("n").alias("days"), "mean_departures",
+        F.col("coefficients")[2].alias("per_degree"), F.col("coefficients")[3].alias("per_mm"),
+    )
+    for column, rank in (("per_degree", "temp_rank"), ("per_mm", "rain_rank")):
+        fits = row_positions(fits, [F.abs(column).desc(), "station_id"], position=rank)
+    return fits.withColumns({r: (F.col(r) + 1).cast("int") for r in ("temp_rank", "rain_rank")})
+
+
+# Trips and single readings ------------------------------------------------------
+
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_weather.weather_readings(parse_weather_lines(read_weather_lines(spark, data_path(data_dir, "weather_lines"))))
+
+
+def trip_weather_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counted trip with the weather at the moment it started."""
+    return trip_weather.trip_weather_at_start(_trips(spark, data_dir), _readings(spark, data_dir))
+
+
+def rain_spell_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each spell of rain: trips caught on the way, trips begun in it, and the seconds ridden in it."""
+    return trip_weather.rain_spell_trips(_trips(spark, data_dir), _materialized(trip_weather.rain_spells(_readings(spark, data_dir))))
+
+
 # Clustering --------------------------------------------------------------------
 
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -357,7 +357,8 @@ def _numdate(x: str) -> str:
 
 
 _FILL_CODES = "9, 99, 999, 9999, 99999, 999999, 999.9"
-_COUNT_CODES = "9, 99, 999, 9999, 99999, 9.9, 99.9, 999.9, 9999.9"
+_COUNT_CODES = "9, 99, 999, 9999, 99999, 999999, 9.9, 99.9, 999.9, 9999.9"
+_MATRIX_COUNT_CODES = "9, 99, 999, 9999, 99999, 9.9, 99.9, 999.9, 9999.9"
 
 WEATHER_CTE = f"""w AS (SELECT wx_station, row_idx, line, {_wfield(3)} AS f3, {_wfield(4)} AS f4,
                       {_wfield(21)} AS f21, {_wfield(32)} AS f32 FROM weather_lines),
@@ -472,7 +473,7 @@ SELECT file_name, line_no, obs_date, temp_c, rain_mm FROM daily_rows"""
 MONTHLY_WEATHER_PROFILE_SQL = "WITH " + DAILY_LINES_CTE + """,
 a AS (SELECT file_name, CAST(month(obs_date) AS INTEGER) AS month, count(*) AS days, avg(temp_c) AS temp_c,
              avg(rain_mm) AS rain_mm FROM daily_rows WHERE obs_date IS NOT NULL GROUP BY 1, 2),
-g AS (SELECT DISTINCT file_name, CAST(r.m AS INTEGER) AS month FROM daily_rows, range(1, 13) r(m))
+g AS (SELECT DISTINCT file_name, CAST(r.m AS INTEGER) AS month FROM daily_weather_lines, range(1, 13) r(m))
 SELECT g.file_name, g.month, COALESCE(a.days, 0) AS days, a.temp_c, a.rain_mm FROM g LEFT JOIN a USING (file_name, month)"""
 
 STREAMING_STATION_HOURLY_DEMAND_SQL = "WITH " + DEPARTURES_CTE + """
@@ -533,7 +534,7 @@ SELECT wx_station, arg_min(obs_date, row_idx) AS run_date, CAST(run_no AS BIGINT
        avg(rain_mm) FILTER (WHERE NOT (start AND run_no > 1)) AS rain_mm
 FROM r GROUP BY wx_station, run_no"""
 
-WEATHER_CLEAN_MATRIX_SQL = "WITH verdicts AS (" + WEATHER_COLUMN_VERDICTS_SQL.replace("WITH p AS (", "WITH p AS (", 1) + f"""),
+WEATHER_CLEAN_MATRIX_SQL = "WITH verdicts AS (" + WEATHER_COLUMN_VERDICTS_SQL.replace(_COUNT_CODES, _MATRIX_COUNT_CODES) + f"""),
 cells AS (
   SELECT w.wx_station, w.row_idx, CAST(c.k AS INTEGER) AS col,
          TRY_CAST(trim(string_split(w.line, ',')[c.k + 1]) AS DOUBLE) AS v

@@ -7,7 +7,7 @@ with built-in expressions and returns the report as a DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridedemand.operators import cleaning, demand
+from ridedemand.operators import bikes, cleaning, demand
 from ridedemand.session import data_path
 from ridedemand.sources.trips import read_trip_records, typed_trips
 
@@ -56,6 +56,26 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.station_hourly_profile(_trips(spark, data_dir))
 
 
+def demand_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and bikes by station, year and month, with all subtotals."""
+    return demand.demand_subtotals(_trips(spark, data_dir))
+
+
+def trip_duration_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's place in the city-wide order of durations."""
+    return demand.trip_duration_ranks(_trips(spark, data_dir))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of bikes between stations without a trip."""
+    return bikes.bike_relocations(_trips(spark, data_dir))
+
+
+def station_bike_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes standing at each station every midnight, beside the day's departures."""
+    return bikes.station_bike_stock(_trips(spark, data_dir))
+
+
 def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and day: departures, arrivals and net inflow."""
     return demand.station_net_flow(_trips(spark, data_dir))

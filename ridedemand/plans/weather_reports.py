@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridedemand.functions.codes import FILL_CODES
+from ridedemand.functions.codes import FILL_CODES, MATRIX_COUNT_CODES
 from ridedemand.operators import linalg, screening, series, weather
-from ridedemand.session import data_path, run_folder
-from ridedemand.sources.sinks import format_exponent_lines
+from ridedemand.operators.ordering import row_positions
+from ridedemand.session import checkpoint_root, data_path, run_folder
+from ridedemand.sources.sinks import exponent_line, format_exponent_lines, write_named_files
 from ridedemand.sources.weather import (
     TEMP_FIELD,
     WEATHER_WIDTH,
@@ -62,7 +63,7 @@ def clean_matrix_parts(obs: DataFrame, bucket_size: int = series.BUCKET_ROWS):
     Kept cells are filled as one long series per station and field, then put
     back together per line.
     """
-    verdicts = screening.column_verdicts(screening.column_profile(obs))
+    verdicts = screening.column_verdicts(screening.column_profile(obs, codes=MATRIX_COUNT_CODES))
     masks = screening.kept_masks(verdicts)
     cells = screening.kept_cells(obs, masks)
     filled = series.fill_gaps(cells, ["value"], "row_idx", ("wx_station", "col"), FILL_CODES, "halving", bucket_size)
@@ -191,6 +192,46 @@ def daily_weather_reference_runs(spark: SparkSession, data_dir: str) -> DataFram
     return weather.daily_weather_runs(weather.filled_weather(_obs(spark, data_dir)))
 
 
+# The part of a station's lines that the daily tables are made from: lines 5,762 to 45,344 of 47,335.
+DAILY_ROWS = (5762, 45345, 47335)
+
+
+def daily_weather_row_range(spark: SparkSession, data_dir: str, start: int = DAILY_ROWS[0], stop: int = DAILY_ROWS[1], of: int = DAILY_ROWS[2]) -> DataFrame:
+    """Daily weather from the lines between two shares of each station's file, cut after gap filling.
+
+    Of ``n`` lines, those from ``start / of`` up to, but not including,
+    ``stop / of`` of them remain.
+    """
+    filled = row_positions(weather.filled_weather(_obs(spark, data_dir)), ["row_idx"], ["wx_station"])
+    lines = filled.groupBy("wx_station").agg(F.count(F.lit(1)).alias("n"))
+    share = lambda part: F.expr(f"n * {int(part)}L div {int(of)}L")
+    kept = series.slice_rows(filled.join(lines, "wx_station"), share(start), share(stop), "position")
+    return weather.daily_weather(kept)
+
+
+def export_clean_matrix(matrix: DataFrame, out_dir: str) -> DataFrame:
+    """Write each station's matrix as ``<out_dir>/<station>.txt`` and return the lines read back from there."""
+    lines = row_positions(matrix, ["row_idx"], ["wx_station"]).select("wx_station", "position", exponent_line("values").alias("line"))
+    names = write_named_files(lines, "wx_station", ["position"], out_dir, ".txt")
+    if not names:
+        return matrix.sparkSession.createDataFrame([], "wx_station string, line_no long, line string")
+    return read_observations(matrix.sparkSession, f"{out_dir}/*.txt").select(
+        F.url_decode("wx_station").alias("wx_station"), (F.col("row_idx") + 1).alias("line_no"), "line"
+    )
+
+
+def weather_clean_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's clean matrix written as a headerless text file of exponent-form numbers; returns the lines."""
+    return export_clean_matrix(weather_clean_matrix(spark, data_dir), run_folder(spark, "weather_clean_matrix_export"))
+
+
+def weather_svd_left_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's entries in the left singular vectors of its station's clean matrix."""
+    checkpoint_root(spark)
+    matrix = linalg.missing_as_zero(weather_clean_matrix(spark, data_dir)).checkpoint(eager=True)
+    return linalg.left_singular_vectors(matrix)
+
+
 def city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the mean over weather stations of their daily temperature and rain."""
     return weather.city_daily_weather(daily_weather_features(spark, data_dir))
@@ -212,7 +253,8 @@ def daily_weather_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily weather file and month of year: days and mean temperature and rain."""
-    return weather.monthly_weather(_daily_files(spark, data_dir))
+    lines = read_daily_weather_lines(spark, data_path(data_dir, "daily_weather_lines"))
+    return weather.monthly_weather(parse_daily_weather_lines(lines), files=lines)
 
 
 def daily_weather_lines_out(daily: DataFrame) -> DataFrame:

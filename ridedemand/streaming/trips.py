@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedemand.functions.numbers import is_header_line
+from ridedemand.operators.bikes import STANDING_DAYS, TRIP_ORDER
 from ridedemand.operators.cleaning import quarantined_trip_lines, typed_trip_table
 from ridedemand.session import run_folder
 from ridedemand.sources.trips import TRIP_FIELDS, typed_trips
@@ -154,6 +155,42 @@ def streaming_route_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
     return tables.latest_rows(spark, f"{work}/routes", keys).select(*keys, "trips")
 
 
+def start_bike_positions(spark: SparkSession, source: str, table: str, max_files_per_trigger=None):
+    """The last trip of every bike as a stream; ``table`` receives the bikes that moved in each batch.
+
+    Spark keeps one trip a bike as state.  The newest trip in the order of
+    ``bikes.TRIP_ORDER`` wins whenever it arrives, so a trip filed late never
+    replaces a later one and repeats change nothing.
+    """
+    t = typed_trips(trip_stream(spark, source, max_files_per_trigger))
+    t = t.filter(F.col("bike").isNotNull() & F.col("start_ts").isNotNull())
+    last = t.groupBy(F.col("bike").alias("bike_id")).agg(F.max(F.struct(*TRIP_ORDER)).alias("trip"))
+    return _update_writer(spark, last.select("bike_id", *[f"trip.{c}" for c in TRIP_ORDER]), table)
+
+
+def bike_positions(spark: SparkSession, table: str, missing_days: int = STANDING_DAYS) -> DataFrame:
+    """Where each bike is now, from the change folders of ``start_bike_positions``.
+
+    ``missing`` compares a bike's last start with the newest of all bikes, so
+    a bike is flagged as time goes on without a new line of its own.
+    """
+    last = tables.latest_rows(spark, table, ["bike_id"])
+    if last is None:
+        return spark.createDataFrame([], "bike_id int, station_id int, arrived_at timestamp_ntz, last_start timestamp_ntz, missing boolean")
+    newest = last.agg(F.max("start_ts").alias("newest"))
+    return last.join(F.broadcast(newest)).select(
+        "bike_id", F.col("end_id").alias("station_id"), F.col("stop_ts").alias("arrived_at"), F.col("start_ts").alias("last_start"),
+        (F.col("start_ts") < F.col("newest") - F.expr(f"INTERVAL {missing_days} DAYS")).alias("missing"),
+    )
+
+
+def streaming_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream trip lines into the current station of every bike; returns the final table."""
+    work = run_folder(spark, "streaming_bike_positions")
+    run_to_end(start_bike_positions(spark, f"{data_dir}/trip_records.parquet", f"{work}/bikes"), f"{work}/checkpoint")
+    return bike_positions(spark, f"{work}/bikes")
+
+
 def start_late_trip_demand(spark: SparkSession, source: str, work: str, allowance_days: int = 62, max_files_per_trigger=None):
     """Station-day demand as a stream, with trips behind the event-time watermark flagged.
 
