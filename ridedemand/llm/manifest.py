@@ -84,7 +84,8 @@ def height(leaves: int) -> int:
 
 def _build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("position")
-    levels = min(HEIGHT, height(int(rows["total"].iloc[0])))
+    # Only a tree's sole block can have fewer leaves than BLOCK and the number 0.
+    levels = HEIGHT if key[1] else height(len(rows))
     log = append([bytes.fromhex(d) for d in rows["digest"]], levels)
     return pd.DataFrame({"tree": [key[0]], "block": [key[1]], "leaves": [len(rows)], "levels": [levels], "log": [log]})
 
@@ -98,8 +99,7 @@ def tree_logs(nodes: DataFrame) -> list[DataFrame]:
     """
     logs = []
     while True:
-        totals = nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("total"))
-        blocks = nodes.join(totals, "tree").withColumn("block", F.floor(F.col("position") / BLOCK))
+        blocks = nodes.withColumn("block", F.floor(F.col("position") / BLOCK))
         log = stored(blocks.groupBy("tree", "block").applyInPandas(_build, LOG), "manifest-log")
         logs.append(log)
         open_ = log.where("block > 0").select("tree").distinct()

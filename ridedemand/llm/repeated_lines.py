@@ -147,7 +147,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, keep_first: bool = T
     keys = found.select("doc_id", "mark", F.explode(F.array_distinct(F.transform("lines", lambda x: x["key"]))).alias("key"))
     first = F.min(F.struct(F.col("doc_id").isNotNull().alias("named"), "doc_id", "mark")).alias("first")
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("docs"), *([first] if keep_first else [])).where(F.col("docs") >= min_docs)
-    lines = found.select("doc_id", "mark", F.inline("lines")).join(shared, "key")  # equal rows give the same places
+    # Written first: a key that very many lines have can then be split where the two meet.
+    lines = found.select("doc_id", "mark", F.inline("lines")).join(stored(shared, "shared-lines"), "key")  # equal rows give the same places
     if keep_first:
         here = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.mark") == F.col("mark"))
         lines = lines.groupBy("doc_id", "mark", "key").agg(F.collect_set("place").alias("places"), F.first(here).alias("here"))
