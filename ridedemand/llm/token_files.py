@@ -1,8 +1,9 @@
 """Token ids in a compressed file format: canonical length-limited Huffman codes in independent blocks.
 
-A written folder holds two Parquet tables.  ``code`` has the code length of every token id; ``blocks`` has one
-row for each run of whole documents: their ids and token counts, the place of the first id in the whole output,
-the packed code words, and the bit offset of every ``STEP``-th id, from which a block is decoded in parallel lanes.
+A written folder holds three Parquet tables.  ``code`` has the code length of every token id; ``blocks`` has one
+row for each run of whole documents: their ids and token counts, the place of the first id in its part of the output,
+the packed code words, and the bit offset of every ``STEP``-th id, from which a block is decoded in parallel lanes;
+``parts`` has the ids before each part.
 """
 
 from __future__ import annotations
@@ -56,34 +57,62 @@ class PieceIds(dict):
         return ids
 
 
+class WordIds(dict):
+    """Remembers the ids of every word (what stands between white space) it was asked for."""
+
+    def __init__(self, tokenizer, most: int):
+        self.tokenizer, self.most, self.pieces = tokenizer, most, PieceIds(tokenizer.model.tokenize)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self.pieces) > self.most:
+            self.pieces.clear()
+        if len(self) > self.most:
+            self.clear()
+        try:
+            plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+            ids = b"".join(map(self.pieces.__getitem__, PIECES.findall(plain)))
+        except UnknownSign:
+            ids = whole_ids(self.tokenizer, word)
+        self[word] = ids
+        return ids
+
+
+def whole_ids(tokenizer, text: str) -> bytes:
+    """The tokenizer's own ids of a text."""
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 class TextEncoder:
-    """Encodes texts piece by piece and remembers pieces (emptied when ``most`` are known).
+    """Encodes texts word by word and remembers words and their pieces (emptied when ``most`` are known).
 
     No token of this vocabulary crosses white space or a piece, so the ids equal those of the whole text.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.pieces = PieceIds(self.tokenizer.model.tokenize)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words = WordIds(self.tokenizer, most)
         self.whole = [*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if not any(mark in text for mark in self.whole):
-            try:
-                return self.by_pieces(text)
-            except UnknownSign:
-                pass
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def by_pieces(self, text: str) -> bytes:
-        if len(self.pieces) > self.most:
-            self.pieces.clear()
-        # The vocabulary lowers sign by sign: a capital sigma at the end of a word is no exception.
-        plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(plain)))
+        if any(mark in text for mark in self.whole):
+            return whole_ids(self.tokenizer, text)
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+
+def worker_encoder(path: str) -> TextEncoder:
+    """The encoder of this worker process, with what it remembers from earlier tasks.
+
+    Task functions arrive anew with every task; a module that is imported stays.
+    """
+    import tokenizers
+
+    kept = tokenizers.__dict__.setdefault("_text_encoders", {})
+    if path not in kept:
+        kept[path] = TextEncoder(path)
+    return kept[path]
 
 
 def code_lengths(counts: np.ndarray, most: int = MAX_BITS) -> np.ndarray:
@@ -148,74 +177,70 @@ def unpack(payload: bytes, offsets: np.ndarray, n: int, symbol: np.ndarray, bits
     return out.reshape(-1)[:n]
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Encode every text (null: empty), end it with ``end_id``, and write the ids in ascending doc_id order.
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, order_by: str = "doc_id") -> None:
+    """Encode every text (null: empty), end it with ``end_id``, and write the ids in the order of column ``order_by``.
 
-    Rows that share a doc_id all stay, in the order of their ids' digest; a null doc_id comes first.
+    Rows that tie follow each other by doc_id and the ids' digest and all stay; null comes first.  The plain ids are stored once,
+    for the counts and the sort; blocks are then packed as they are made up.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for b in batches:
             ids = [encoder.encode(t or "") + end for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "crc": [zlib.crc32(x) for x in ids],
+            yield pd.DataFrame({"place": b["place"].astype("Int64"), "doc_id": b["doc_id"].astype("Int64"), "crc": [zlib.crc32(x) for x in ids],
                                 "ids": [np.frombuffer(x, "<u4").astype("<u2").tobytes() if small else x for x in ids]})
 
-    def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs of whole documents with about ``BLOCK_IDS`` ids, numbered from the partition's start."""
-        begin, held, size = 0, [], 0
-        row = lambda: pd.DataFrame({"part": [held[0][0]], "begin": [begin], "n_ids": [size], "doc_ids": [[h[1] for h in held]],
-                                    "lengths": [[len(h[2]) // width for h in held]], "ids": [b"".join(h[2] for h in held)]})
-        for b in batches:
-            for part, doc, ids in zip(b["part"], b["doc_id"].astype(object), b["ids"]):
-                held.append((part, None if pd.isna(doc) else int(doc), ids))
-                size += len(ids) // width
-                if size >= BLOCK_IDS:
-                    yield row()
-                    begin, held, size = begin + size, [], 0
-        if held:
-            yield row()
-
     spark = docs.sparkSession
     from tokenizers import Tokenizer
 
     vocabulary = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
     small = vocabulary <= 1 << 16
     width, kind = (2, "<u2") if small else (4, "<u4")
-    # Stored first: dealing rows out by range reads them twice, and encoding is the costly part.
-    rows = stored(docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, crc long, ids binary"), "encoded-texts")
-    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "crc")
-    plain = stored(rows.select(F.spark_partition_id().alias("part"), "doc_id", "ids").mapInPandas(
-        group, "part int, begin long, n_ids long, doc_ids array<long>, lengths array<long>, ids binary"), "token-ids")
+    rows = stored(docs.select(F.col(order_by).alias("place"), "doc_id", "text").mapInPandas(
+        encode, "place long, doc_id long, crc long, ids binary"), "encoded-texts")
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = np.zeros(vocabulary, np.int64)
         for b in batches:
-            for ids in b["ids"]:
-                n += np.bincount(np.frombuffer(ids, kind), minlength=vocabulary)
+            n += np.bincount(np.frombuffer(b"".join(b["ids"]), kind), minlength=vocabulary)
         yield pd.DataFrame({"token": np.flatnonzero(n), "n": n[np.flatnonzero(n)]})
 
     counts = np.zeros(vocabulary, np.int64)
-    for r in plain.select("ids").mapInPandas(tally, "token int, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
+    for r in rows.select("ids").mapInPandas(tally, "token int, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
         counts[r["token"]] = r["n"]  # one row for each id of the vocabulary at most
     lengths = code_lengths(counts)
     codes, _, _ = canonical(lengths)
-    sizes = sorted((r["part"], r["n"]) for r in plain.groupBy("part").agg(F.sum("n_ids").alias("n")).collect())
-    before, total = [], 0
-    for part, n in sizes:
-        before.append((part, total))
-        total += n
-    starts = spark.createDataFrame(before, "part int, before long")
 
-    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Runs of whole documents with about ``BLOCK_IDS`` ids, packed, and numbered from the partition's start."""
+        begin, held, size = 0, [], 0
+
+        def row() -> pd.DataFrame:
+            payload, offsets = pack(np.frombuffer(b"".join(h[2] for h in held), kind), codes, lengths)
+            return pd.DataFrame({"part": [held[0][0]], "begin": [begin], "n_ids": [size], "doc_ids": [[h[1] for h in held]],
+                                 "lengths": [[len(h[2]) // width for h in held]], "payload": [payload], "offsets": [offsets]})
+
         for b in batches:
-            packed = [pack(np.frombuffer(x, kind), codes, lengths) for x in b["ids"]]
-            yield b.drop(columns=["ids", "part"]).assign(payload=[p for p, _ in packed], offsets=[o for _, o in packed])
+            for part, doc, ids in zip(b["part"], b["doc_id"].astype(object), b["ids"]):
+                held.append((part, None if pd.isna(doc) else int(doc), ids))
+                size += len(ids) // width
+                if size >= BLOCK_IDS:
+                    yield row()
+                    begin, held, size = begin + size, [], 0
+        if held:
+            yield row()
 
-    blocks = plain.join(F.broadcast(starts), "part").withColumn("start", F.col("before") + F.col("begin"))
-    blocks.select("part", "start", "n_ids", "doc_ids", "lengths", "ids").mapInPandas(
-        compress, "start long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary, offsets array<long>"
+    rows = rows.repartitionByRange("place").sortWithinPartitions("place", "doc_id", "crc")
+    rows.select(F.spark_partition_id().alias("part"), "doc_id", "ids").mapInPandas(
+        blocks, "part int, begin long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary, offsets array<long>"
     ).write.parquet(f"{folder}/blocks")
+    sizes = spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum("n_ids").alias("n")).collect()  # one row a partition
+    before, total = [], 0
+    for part, n in sorted((r["part"], r["n"]) for r in sizes):
+        before.append((part, total))
+        total += n
+    spark.createDataFrame(before, "part int, before long").coalesce(1).write.parquet(f"{folder}/parts")
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "token int, bits int").coalesce(
         1).write.parquet(f"{folder}/code")
 
@@ -236,13 +261,15 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": pd.array(list(r.doc_ids), "Int64"), "start": r.start + ends - r.lengths,
                                     "ids": [ids[e - n:e].tobytes() for e, n in zip(ends, r.lengths)]})
 
-    return spark.read.parquet(f"{folder}/blocks").mapInPandas(decode, "doc_id long, start long, ids binary")
+    blocks = spark.read.parquet(f"{folder}/blocks").join(F.broadcast(spark.read.parquet(f"{folder}/parts")), "part")
+    blocks = blocks.select((F.col("before") + F.col("begin")).alias("start"), "n_ids", "doc_ids", "lengths", "payload", "offsets")
+    return blocks.mapInPandas(decode, "doc_id long, start long, ids binary")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def token_digests(docs: DataFrame, order_by: str = "doc_id") -> DataFrame:
     """Write a corpus as token files, read them back, and describe each document's ids."""
     folder = run_folder(docs.sparkSession, "token-files")
-    write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order_by=order_by)
     return read_tokens(docs.sparkSession, folder).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -56,7 +56,7 @@ def test_encoding_by_pieces_equals_the_tokenizer():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder, whole = token_files.TextEncoder(path, most=3), Tokenizer.from_file(path)
-    for text in [PROSE, "", "\u039f\u0394\u039f\u03a3 \u0130x e\u0301\u00e9", "a\x1cb", "a\u0558B a\U000323c0B", "it's 42_x\u200dy\x7f", "b<|endoftext|>c"]:
+    for text in [PROSE, "", "\u039f\u0394\u039f\u03a3 \u0130x e\u0301\u00e9", "a\x1cb", "a\u0558B a\U000323c0B", "it's 42_x\u200dy\x7f", "a\u0898\u0301 \u1dfa\u0323e\u0898", "a\u2003b\u3000\u0301", "b<|endoftext|>c"]:
         ids = whole.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == np.array(ids, "<u4").tobytes(), text
 
