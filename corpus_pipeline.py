@@ -47,8 +47,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place, token count and checksum of each row in the written token files."""
-    return token_digests(docs)
+    """Place, token count and checksum of each row in the written token files, which keep the mix's order."""
+    return token_digests(docs.withColumn("mix_place", F.monotonically_increasing_id()), order_by="mix_place")
 
 
 STAGES: list[tuple[str, Stage]] = [
