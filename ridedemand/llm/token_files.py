@@ -66,7 +66,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self.pieces) > self.most:
             self.pieces.clear()
-        if len(self) > self.most:
+        if len(self) > self.most // 2:  # words are soon put together again from their pieces
             self.clear()
         try:
             plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
@@ -88,7 +88,7 @@ class TextEncoder:
     No token of this vocabulary crosses white space or a piece, so the ids equal those of the whole text.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
