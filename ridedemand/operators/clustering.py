@@ -86,7 +86,9 @@ def centres_frame(spark, centres, names) -> DataFrame:
 
 
 def assign_clusters(routes: DataFrame, centres, features=ROUTE_FEATURES, out: str = "cluster") -> DataFrame:
-    """Add the number of each row's nearest centre (squared Euclidean; ties to the lower number)."""
+    """Add the number of each row's nearest centre (squared Euclidean; ties to the lower number; null without centres)."""
+    if not centres:
+        return routes.withColumn(out, F.lit(None).cast("int"))
     cands = []
     for i, c in enumerate(centres):
         d = F.lit(0.0)

@@ -48,13 +48,16 @@ def demand_train_test_split(spark: SparkSession, data_dir: str, station_id: int
 
 
 def station_glm_predictions(trips: DataFrame, station_id: int = 320, seed: int = 11, reg_param: float = 0.3) -> DataFrame:
-    """Test-day predictions of the ridge GLM fitted on one station's training days."""
+    """Test-day predictions of the ridge GLM fitted on one station's training days; null where there are none."""
     days = demand.filter_station(demand.station_daily_demand(trips), station_id, drop=False)
     days = days.withColumn("label", F.col("demand").cast("double")).withColumn("station", F.col("station_id"))
     labelled = _materialized(regression.split_label(days, (0.6, 0.4), seed, ("station", "trip_date")))
     data = regression.assemble_features(labelled, list(FEATURES))
-    model = regression.fit_demand_glm(data.filter(F.col("split") == "train"), reg_param, 10)
-    scored = regression.predict_demand(model, data.filter(F.col("split") == "test"))
+    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
+    if train.isEmpty():
+        scored = test.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = regression.predict_demand(regression.fit_demand_glm(train, reg_param, 10), test)
     return scored.select("trip_date", "iso_week", "is_weekday", "label", "prediction")
 
 
@@ -385,15 +388,16 @@ def birth_year_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Growth and forecasts -------------------------------------------------------------
 
-def neighbourhood_growth(spark: SparkSession, data_dir: str, cell_deg: float = 0.01, min_months: int = 12) -> DataFrame:
+def neighbourhood_growth(spark: SparkSession, data_dir: str, cell_deg: float = 0.01, min_months: int = 3) -> DataFrame:
     """Neighbourhoods ranked by the growth of their station demand.
 
     A neighbourhood is a grid cell of ``cell_deg`` degrees (about 1 km) around
-    the stations' usual coordinates.  Each cell's monthly departures are
-    fitted with a least-squares trend; ``growth_per_year`` is the trend over
-    twelve months relative to the cell's mean monthly departures, so busy and
-    quiet cells compare.  Cells with fewer than ``min_months`` months of
-    departures are left out; rank 1 is the fastest-growing cell.
+    the stations' usual coordinates.  Each cell's monthly departures, from its
+    first month to the newest month of all, are fitted with a least-squares
+    trend in which months without trips count as 0; ``growth_per_year`` is the
+    trend over twelve months relative to the cell's mean monthly departures,
+    so busy and quiet cells compare.  Cells younger than ``min_months`` months
+    have no trend yet and are left out; rank 1 is the fastest-growing cell.
     """
     trips = _trips(spark, data_dir)
     stations = demand.station_directory(trips).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
@@ -409,23 +413,24 @@ def neighbourhood_growth(spark: SparkSession, data_dir: str, cell_deg: float = 0
         .agg(F.count(F.lit(1)).alias("trips"))
     )
     per_cell = monthly.join(cells, "station_id").groupBy("cell_lat", "cell_lon", "m").agg(F.sum("trips").alias("trips"))
-    trend = per_cell.groupBy("cell_lat", "cell_lon").agg(
-        F.count(F.lit(1)).alias("months"),
-        F.avg("trips").alias("mean_monthly_trips"),
-        F.try_divide(F.covar_pop("m", "trips"), F.var_pop("m")).alias("slope"),
+    newest = monthly.agg(F.max("m").alias("newest"))
+    sums = per_cell.groupBy("cell_lat", "cell_lon").agg(
+        F.min("m").alias("first"), F.sum("trips").alias("y"), F.sum(F.col("m") * F.col("trips")).alias("my")
+    ).join(F.broadcast(newest)).withColumn("months", F.col("newest") - F.col("first") + 1)
+    # Months count from 0 in each cell; their mean and variance follow from how many there are.
+    n, late = F.col("months").cast("double"), F.col("my") - F.col("first") * F.col("y")
+    trend = sums.select(
+        "cell_lat", "cell_lon", F.col("months").cast("long").alias("months"), (F.col("y") / n).alias("mean_monthly_trips"),
+        F.try_divide(late / n - (n - 1) / 2 * F.col("y") / n, (n * n - 1) / 12).alias("slope"),
     )
     counts = cells.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("stations"))
     out = trend.filter(F.col("months") >= min_months).join(counts, ["cell_lat", "cell_lon"]).withColumn(
         "growth_per_year", F.try_divide(F.col("slope") * 12, F.col("mean_monthly_trips"))
     )
-    from pyspark.sql import Window
-
-    ranked = out.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("growth_per_year").desc_nulls_last(), "cell_lat", "cell_lon"))
-    )
+    ranked = row_positions(out, [F.col("growth_per_year").desc_nulls_last(), "cell_lat", "cell_lon"], position="rank")
     return ranked.select(
         F.round("cell_lat", 6).alias("cell_lat"), F.round("cell_lon", 6).alias("cell_lon"), "stations", "months",
-        "mean_monthly_trips", "growth_per_year", F.col("rank").cast("int").alias("rank"),
+        "mean_monthly_trips", "growth_per_year", (F.col("rank") + 1).cast("int").alias("rank"),
     )
 
 
@@ -435,8 +440,9 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Weeks run Monday to Sunday.  Per station, a ridge model (regParam 0.3)
     relates a week's departures to the previous week's departures (0 when
     there were none) and the week's mean city temperature and rain.  The
-    forecast is for the week after the station's last active week, using that
-    week's departures and the mean weather of the same ISO week in past years.
+    forecast is for the week after the newest week of all data, the same for
+    every station, from the station's departures in that newest week (0 if it
+    was idle) and the mean weather of the same ISO week in past years.
     The weekly and weather tables are aggregate-sized (stations x weeks).
     """
     trips = _trips(spark, data_dir)
@@ -461,13 +467,10 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _materialized(rows)
     feats = ["prev_trips", "temp_c", "rain_mm"]
     models = regression.fit_ridge_by_group(rows, ["station_id"], feats, "trips", 0.3)
-    last = weekly.groupBy("station_id").agg(F.max_by(F.struct("week", "trips"), "week").alias("l"))
-    nxt = last.select(
-        "station_id",
-        F.col("l.week").alias("last_week"),
-        F.col("l.trips").alias("prev_trips"),
-        F.date_add(F.col("l.week"), 7).alias("forecast_week"),
-    ).withColumn("iso_week", F.weekofyear("forecast_week"))
+    newest = weekly.agg(F.max("week").alias("last_week"))
+    here = F.sum(F.when(F.col("week") == F.col("last_week"), F.col("trips")))
+    last = weekly.join(F.broadcast(newest)).groupBy("station_id", "last_week").agg(F.coalesce(here, F.lit(0.0)).alias("prev_trips"))
+    nxt = last.withColumn("forecast_week", F.date_add("last_week", 7)).withColumn("iso_week", F.weekofyear("forecast_week"))
     nxt = nxt.join(F.broadcast(clim), "iso_week", "left")
     scored = regression.score_by_group(nxt, models, ["station_id"], feats, "forecast_trips")
     return scored.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridedemand.functions.codes import FILL_CODES, MATRIX_COUNT_CODES
 from ridedemand.operators import linalg, screening, series, weather
 from ridedemand.operators.ordering import row_positions
-from ridedemand.session import checkpoint_root, data_path, run_folder
+from ridedemand.session import checkpoint_root, data_path, list_dirs, run_folder
 from ridedemand.sources.sinks import exponent_line, format_exponent_lines, write_named_files
 from ridedemand.sources.weather import (
     TEMP_FIELD,
@@ -293,6 +293,8 @@ def daily_weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_weather_features(spark, data_dir)
     out = run_folder(spark, "daily_weather_export")
     export_daily_weather(daily, out)
+    if not list_dirs(spark, out):
+        return spark.createDataFrame([], "wx_station string, line_no long, line string")
     written = spark.read.schema("value string, wx_station string").text(out)
     # A line starts with its date, in a form that sorts as text.
     number = F.row_number().over(Window.partitionBy("wx_station").orderBy("value"))

@@ -63,7 +63,7 @@ def station_daily_demand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_trip_records(spark, data_path(data_dir, "trip_records"))
     table = f"{run_folder(spark, 'station_daily_demand_merge')}/demand"
     groups = arrival_batches(lines)
-    for y in groups:
+    for y in groups or [""]:  # no files still make an (empty) table
         merge_trip_files(spark, table, lines.filter(F.substring("file_name", 1, 4) == y))
     if groups:
         merge_trip_files(spark, table, lines.filter(F.substring("file_name", 1, 4) == groups[0]))

@@ -135,11 +135,14 @@ def write_batch(spark: SparkSession, table: str, df: DataFrame, batch_id: int, p
     w.parquet(f"{table}/batch={int(batch_id)}")
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
-    """All micro-batch rows of ``table`` with their ``batch`` number (None before the first batch)."""
+def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """All micro-batch rows of ``table`` with their ``batch`` number (None before the first batch).
+
+    Pass the ``schema`` where batches may have left no file at all.
+    """
     if not list_dirs(spark, table):
         return None
-    return spark.read.parquet(table)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(table)
 
 
 def latest_rows(spark: SparkSession, table: str, keys) -> DataFrame | None:

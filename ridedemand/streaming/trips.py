@@ -71,8 +71,11 @@ def start_trip_ingest(spark: SparkSession, source: str, work: str, max_files_per
 def trip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip lines of ``data_dir`` into the typed table and return it."""
     work = run_folder(spark, "trip_stream_ingest")
-    run_to_end(start_trip_ingest(spark, f"{data_dir}/trip_records.parquet", work), f"{work}/checkpoint")
-    return tables.read_batches(spark, f"{work}/trips").select(*STREAM_TRIP_COLUMNS)
+    source = f"{data_dir}/trip_records.parquet"
+    run_to_end(start_trip_ingest(spark, source, work), f"{work}/checkpoint")
+    typed = typed_trip_table(spark.read.parquet(source)).select(*STREAM_TRIP_COLUMNS)
+    stored = tables.read_batches(spark, f"{work}/trips", typed.schema)
+    return typed.limit(0) if stored is None else stored.select(*STREAM_TRIP_COLUMNS)
 
 
 def line_fingerprint() -> "F.Column":

@@ -141,3 +141,20 @@ def test_daily_job_keeps_station_codes_as_text(spark, tmp_dir):
     spark.createDataFrame([("014732", 0, ",".join(cells))], "wx_station string, row_idx long, line string").write.parquet(f"{tmp_dir}/lines")
     out = run_daily_weather(spark, f"{tmp_dir}/lines", f"{tmp_dir}/out")
     assert [r.wx_station for r in out["daily"].collect()] == ["014732"]
+
+
+def test_a_file_of_blank_lines_has_twelve_empty_months(spark):
+    lines = spark.createDataFrame(
+        [("blank.txt", 1, " "), ("full.txt", 1, "2.016020300000000000e+07 1.5e+00 0.0e+00"), ("full.txt", 2, "")],
+        "file_name string, line_no long, line string",
+    )
+    rows = weather.monthly_weather(parse_daily_weather_lines(lines), files=lines).collect()
+    assert len(rows) == 24 and [(r.file_name, r.month, r.temp_c) for r in rows if r.days] == [("full.txt", 2, 1.5)]
+
+
+def test_readings_of_six_nines_count_as_missing(spark):
+    values = ["999999", "5", "7", "1"] * 5
+    lines = spark.createDataFrame([("st", k, f"{v},1,1,1") for k, v in enumerate(values)], "wx_station string, row_idx long, line string")
+    profile = screening.column_profile(parse_weather_lines(lines, width=4), width=4).filter("col = 0")
+    assert profile.first().code_cells == 5
+    assert screening.column_verdicts(profile).first().verdict == "sentinel_heavy"
