@@ -66,11 +66,12 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self.pieces) > self.most:
             self.pieces.clear()
-        if len(self) > self.most // 2:  # words are soon put together again from their pieces
+        if len(self) > self.most:
             self.clear()
         try:
-            plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-            ids = b"".join(map(self.pieces.__getitem__, PIECES.findall(plain)))
+            # Below the first combining mark, signs are composed already.
+            plain = word.lower() if word.isascii() or max(word) < "\u0300" else self.tokenizer.normalizer.normalize_str(word)
+            ids = self.pieces[plain] if plain.isalpha() else b"".join(map(self.pieces.__getitem__, PIECES.findall(plain)))
         except UnknownSign:
             ids = whole_ids(self.tokenizer, word)
         self[word] = ids
@@ -88,7 +89,7 @@ class TextEncoder:
     No token of this vocabulary crosses white space or a piece, so the ids equal those of the whole text.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
