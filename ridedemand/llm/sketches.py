@@ -3,18 +3,29 @@
 A text is a set of digests, one for each piece of a paragraph (a sentence, or eight words of a longer one); repeats count.  Every
 digest is added to one cell in each of three tables; a cell holds a count, the XOR of its digests and the XOR of their
 check hashes.  Subtracting two texts' cells cancels what they share.  A cell left with one digest gives it away, which
-uncovers others (peeling).  Pairs that do not peel are tried again with larger tables.
+uncovers others (peeling).
+
+A fingerprint holds three tables of eight cells, enough for about a dozen differences at any text length.  Two stored
+fingerprints are compared with ``changes``.  Where they don't peel, ``compare`` builds larger tables from the digests.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.llm.common import stored
 
 PIECE = r"(?:[^\s.]+[ \t]+){0,7}\S+\s*"
-TABLES, ROUNDS, ATTEMPTS = 3, 2, 12
+TABLES, CELLS, ROUNDS = 3, 8, 8
+
+
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value worked out once: as a lambda's variable it is not repeated in the expression."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
 def numbered(found: Column) -> Column:
@@ -23,84 +34,143 @@ def numbered(found: Column) -> Column:
     runs = lambda at: F.transform(at, lambda i, k: F.transform(
         F.sequence(F.lit(0), F.coalesce(F.get(at, k + 1), F.size(found)) - i - 1),
         lambda n: F.when(n == 0, F.get(found, i)).otherwise(F.xxhash64(F.get(found, i), n))))
-    return F.flatten(F.get(F.transform(F.array(begins), runs), F.lit(0)))
+    return F.flatten(let(begins, runs))
 
 
 def digests(text: Column) -> Column:
     """Distinct digests of a text's pieces, one for each time a piece occurs; none for a null or empty text."""
     pieces = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
-    # As a lambda's variable the sorted array is made once, not again for each digest.
-    return F.get(F.transform(F.array(F.array_sort(pieces)), lambda found: F.when(
-        F.size(F.array_distinct(found)) == F.size(found), found).otherwise(numbered(found))), F.lit(0))
+    return let(F.array_sort(pieces), lambda found: F.when(
+        F.size(F.array_distinct(found)) == F.size(found), found).otherwise(numbered(found)))
 
 
-def fingerprint(text: Column, pieces: Column) -> Column:
-    """A text's table folded into one cell (count and XOR of its digests), and the digest of the whole text."""
-    folded = F.aggregate(pieces, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
-    return F.lower(F.concat_ws("-", F.hex(F.size(pieces)), F.lpad(F.hex(folded), 16, "0"),
-                               F.lpad(F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), 16, "0")))
+def xor(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
 
 
-def cell(digest: Column, table: int, size: Column, attempt: int) -> Column:
-    """The digest's cell in one of the tables."""
-    return F.pmod(F.xxhash64(digest, F.lit(attempt * TABLES + table)), size) * TABLES + table
+def place(digest: Column, table: int) -> Column:
+    """The digest's cell in one table of a fingerprint: three of its own bits."""
+    return F.shiftright(digest, 3 * table).bitwiseAND(F.lit(CELLS - 1).cast("long")).cast("int")
 
 
-def subtracted(pairs: DataFrame, attempt: int) -> DataFrame:
-    """Non-empty cells of the difference of texts ``a`` and ``b``; ``size`` cells a table."""
-    signed = F.concat(F.transform("a", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))),
-                      F.transform("b", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
-    rows = pairs.select("id", "kind", "size", F.explode(signed).alias("x")).select("id", "kind", "size", "x.d", "x.n")
-    cells = F.array(*(cell(F.col("d"), t, F.col("size"), attempt) for t in range(TABLES)))
-    rows = rows.select("id", "kind", "size", F.explode(cells).alias("cell"), "n", "d", F.xxhash64("d").alias("h"))
-    return merged(rows.withColumn("found", F.lit(None).cast("long")))
+def cells(found: Column) -> Column:
+    """The tables of a fingerprint, one after the other, as an array of (n, d, h)."""
+    def one(table: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: let(
+            F.filter(found, lambda d: place(d, table) == i),
+            lambda own: F.struct(F.size(own).alias("n"), xor(own).alias("d"), xor(F.transform(own, lambda d: F.xxhash64(d))).alias("h"))))
+    return F.concat(*map(one, range(TABLES)))
+
+
+def fingerprint(text: Column, table: Column) -> Column:
+    """The digest of the whole text and its cells as hex digits: ``text/n:d:h/n:d:h/...``, an empty cell as nothing."""
+    written = F.transform(table, lambda c: F.when(c["n"] == 0, "").otherwise(F.concat_ws(":", F.hex(c["n"]), F.hex(c["d"]), F.hex(c["h"]))))
+    return F.lower(F.concat_ws("/", F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), F.array_join(written, "/")))
+
+
+def read_cells(written: Column) -> Column:
+    """The cells of a stored fingerprint."""
+    number = lambda part, k: F.coalesce(F.conv(F.get(part, F.lit(k)), 16, -10).cast("long"), F.lit(0).cast("long"))
+    return F.transform(F.slice(F.split(written, "/"), 2, TABLES * CELLS), lambda c: let(F.split(c, ":"), lambda part: F.struct(
+        number(part, 0).cast("int").alias("n"), number(part, 1).alias("d"), number(part, 2).alias("h"))))
+
 
+def peel(left: Column, right: Column) -> Column:
+    """Digests that only one of two fingerprints' cells holds, or null where the difference is too large to peel."""
+    gone = F.zip_with(left, right, lambda x, y: F.struct(
+        (x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["h"].bitwiseXOR(y["h"]).alias("h")))
+    empty = lambda c: (c["n"] == 0) & (c["d"] == 0) & (c["h"] == 0)
 
-def merged(rows: DataFrame) -> DataFrame:
+    def take(state: Column) -> Column:
+        alone = F.array_distinct(F.transform(
+            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["d"]) == c["h"])),
+            lambda c: F.struct(c["n"].alias("n"), c["d"].alias("d"), F.array(*(place(c["d"], t) + t * CELLS for t in range(TABLES))).alias("at"))))
+        return let(alone, lambda found: F.struct(
+            F.transform(state["cells"], lambda c, i: F.aggregate(
+                F.filter(found, lambda x: F.array_contains(x["at"], i)), c, lambda s, x: F.struct(
+                    (s["n"] - x["n"]).alias("n"), s["d"].bitwiseXOR(x["d"]).alias("d"), s["h"].bitwiseXOR(F.xxhash64(x["d"])).alias("h")))).alias("cells"),
+            F.concat(state["found"], F.transform(found, lambda x: x["d"])).alias("found")))
+
+    start = F.struct(gone.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    # Where no cell is empty, far more digests differ than the tables can give back.
+    return let(start, lambda s: F.when(F.exists(s["cells"], empty), F.aggregate(
+        F.sequence(F.lit(1), F.lit(ROUNDS)), s, lambda state, _: take(state),
+        lambda state: F.when(F.forall(state["cells"], empty), state["found"]))))
+
+
+def changes(one: Column, other: Column) -> Column:
+    """Digests of the pieces that only one of two stored fingerprints' texts has; null where they are too many."""
+    return peel(read_cells(one), read_cells(other))
+
+
+def cell(digest: Column, table: int, size: Column, attempt: int) -> Column:
+    """The digest's cell in one of the larger tables."""
+    return F.pmod(F.xxhash64(digest, F.lit(attempt * TABLES + table)), size) * TABLES + table
+
+
+def merged(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the same cell as one; recovered digests (``found``) stay as they are."""
-    return rows.groupBy("id", "kind", "size", "cell", "found").agg(
+    return rows.groupBy(*keys, "size", "cell", "found").agg(
         F.sum("n").alias("n"), F.expr("bit_xor(d)").alias("d"), F.expr("bit_xor(h)").alias("h")).where(
         "found is not null or n <> 0 or d <> 0 or h <> 0")
 
 
-def peeled(cells: DataFrame, attempt: int) -> DataFrame:
-    """The cells after taking out, table by table, every digest that is alone in its cell."""
-    for turn in range(ROUNDS * TABLES):
-        here = turn % TABLES
+def differences(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
+    """(keys, differing) of pairs of digest sets ``a`` and ``b`` by larger tables; null if they don't peel, no row if equal.
+
+    Only cells in use are rows, so wide tables cost no more than narrow ones.  Each table has 16 cells for each digest
+    and 512 more: three passes, one for each table, then leave about one pair in a million.
+    """
+    size = ((F.size("a") + F.size("b")) * 16 + 512) * 2 ** attempt
+    signed = F.concat(F.transform("a", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))),
+                      F.transform("b", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
+    rows = pairs.select(*keys, size.alias("size"), F.explode(signed).alias("x")).select(*keys, "size", "x.d", "x.n")
+    places = F.array(*(cell(F.col("d"), t, F.col("size"), attempt) for t in range(TABLES)))
+    none = F.lit(None).cast("long")
+    left = merged(rows.select(*keys, "size", F.explode(places).alias("cell"), "n", "d", F.xxhash64("d").alias("h"), none.alias("found")), keys)
+    for here in range(TABLES):
         alone = F.col("found").isNull() & (F.pmod("cell", F.lit(TABLES)) == here) & (F.abs("n") == 1) & (F.xxhash64("d") == F.col("h"))
-        none = F.lit(None).cast("long")
         row = lambda c, found, n: F.struct(c.cast("long").alias("cell"), found.alias("found"), n.alias("n"), F.col("d"), F.col("h"))
         gone = [row(cell(F.col("d"), t, F.col("size"), attempt), none, -F.col("n")) for t in range(TABLES) if t != here]
         out = F.when(alone, F.array(row(F.lit(-1), F.col("d"), F.col("n")), *gone)).otherwise(
             F.array(row(F.col("cell"), F.col("found"), F.col("n"))))
-        cells = merged(cells.select("id", "kind", "size", F.explode(out).alias("x")).select("id", "kind", "size", "x.*"))
-    return cells
+        left = merged(left.select(*keys, "size", F.explode(out).alias("x")).select(*keys, "size", "x.*"), keys)
+    return left.groupBy(*keys).agg(F.when(F.count_if(F.col("found").isNull()) == 0, F.count("found")).alias("differing"))
 
 
-def differences(pairs: DataFrame) -> DataFrame:
-    """(id, kind, differing) for rows (id, kind, a, b) of digest sets: how many digests only one of the two has.
+def compare(rows: DataFrame, keys: list[str], pairs: dict[str, tuple[str, str]], carried: list[str]) -> DataFrame:
+    """Likeness of pairs of texts in each row: shared digests as a share of both sets, 1 where both are empty.
 
-    The first tables have room for about a third of all digests; each retry has three times as many cells.
+    ``keys`` name a row (none is null) and ``rows`` should be partitioned by some of them, so that no digest is
+    shuffled.  ``pairs`` maps the name of a result to two columns; for a column ``x``, ``x_set`` holds its digests and
+    ``x_cells`` the cells of its fingerprint.  ``carried`` columns come along.  Fingerprints are subtracted and peeled
+    first; pairs that fail are tried with tables built from all digests, again larger for those that fail once more.
     """
-    open_, done = pairs, None
-    for attempt in range(ATTEMPTS):
-        room = F.ceil((F.size("a") + F.size("b")) * 0.5 * 3.0 ** attempt) + 4
-        sized = open_.withColumn("size", room).repartition("id")
-        left = peeled(subtracted(sized, attempt), attempt).groupBy("id", "kind").agg(
-            F.count("found").alias("differing"), F.count_if(F.col("found").isNull()).alias("stuck"))
-        left = stored(left, "sketch-differences")
-        solved = left.where("stuck = 0").select("id", "kind", "differing")
-        done = solved if done is None else done.unionAll(solved)
-        stuck = left.where("stuck > 0").select("id", "kind")
-        if stuck.isEmpty():
-            return pairs.select("id", "kind").join(done, ["id", "kind"], "left").select(
-                "id", "kind", F.coalesce("differing", F.lit(0)).alias("differing"))
-        open_ = open_.join(stuck, ["id", "kind"], "left_semi")
-    raise RuntimeError("some differences did not peel")
-
-
-def likeness(pairs: DataFrame) -> DataFrame:
-    """(id, kind, likeness): shared digests as a share of both sets, 1 where both are empty."""
-    sizes = pairs.select("id", "kind", (F.size("a") + F.size("b")).alias("all"))
-    return sizes.join(differences(pairs), ["id", "kind"]).select(
-        "id", "kind", F.when(F.col("all") == 0, 1.0).otherwise(1 - F.col("differing") / F.col("all")).alias("likeness"))
+    def half(name: str) -> tuple[Column, Column]:
+        a, b = (f"{c}_set" for c in pairs[name])
+        return F.col(a), F.col(b)
+
+    few = {n: F.size(peel(F.col(f"{a}_cells"), F.col(f"{b}_cells"))) for n, (a, b) in pairs.items()}
+    quick = rows.select(*keys, *carried, *(c.alias(f"{n}_few") for n, c in few.items()),
+                        *((F.size(half(n)[0]) + F.size(half(n)[1])).alias(f"{n}_all") for n in pairs))
+    full = rows.select(*keys, F.explode(F.filter(F.array(*(
+        F.when(F.coalesce(few[n], F.lit(-1)) < 0, F.struct(F.lit(n).alias("pair"), half(n)[0].alias("a"), half(n)[1].alias("b")))
+        for n in pairs)), lambda p: p.isNotNull())).alias("p")).select(*keys, "p.*")
+
+    def larger(open_: DataFrame, attempt: int) -> DataFrame:
+        return differences(open_, [*keys, "pair"], attempt).groupBy(*keys).agg(*(
+            F.max(F.when(F.col("pair") == n, F.coalesce("differing", F.lit(-1)))).alias(f"{n}_many") for n in pairs))
+
+    def settled(done: DataFrame) -> DataFrame:
+        """-1 stands for pairs that failed; a pair without a row has no difference."""
+        return done.select(*keys, *carried, *(f"{n}_all" for n in pairs), *(F.when(F.col(f"{n}_few") >= 0, F.col(f"{n}_few")).otherwise(
+            F.coalesce(f"{n}_many", F.lit(0))).cast("long").alias(f"{n}_few") for n in pairs))
+
+    done = stored(settled(quick.join(larger(full, 0), keys, "left")), "sketch-likeness")
+    for attempt in count(1):
+        failed = done.where(" or ".join(f"{n}_few < 0" for n in pairs)).select(*keys)
+        if failed.isEmpty():
+            break
+        done = stored(settled(done.join(larger(full.join(failed, keys, "left_semi"), attempt), keys, "left")), "sketch-likeness")
+    return done.select(*keys, *carried, *(F.when(F.col(f"{n}_all") == 0, 1.0).otherwise(
+        1 - F.col(f"{n}_few") / F.col(f"{n}_all")).alias(n) for n in pairs))

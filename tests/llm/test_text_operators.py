@@ -163,19 +163,32 @@ def test_articles_keep_titles_above_their_parts(page):
     assert articles.article(page, path) == "Title\n\nOpening\n\nOne two three four\n\nFive six seven eight"
 
 
-def test_sketch_differences_are_exact(spark):
+def test_larger_tables_give_exact_differences(spark):
     sets = [(0, [1, 2, 3], [2, 3, 4]), (1, [], []), (2, list(range(500)), list(range(1000, 1500))), (3, [5], [5])]
-    pairs = spark.createDataFrame([(i, "k", a, b) for i, a, b in sets], "id long, kind string, a array<long>, b array<long>")
-    assert {r.id: r.differing for r in sketches.differences(pairs).collect()} == {0: 2, 1: 0, 2: 1000, 3: 0}
+    pairs = spark.createDataFrame(sets, "id long, a array<long>, b array<long>")
+    assert {r.id: r.differing for r in sketches.differences(pairs, ["id"], 0).collect()} == {0: 2, 2: 1000}
+
+
+def test_stored_fingerprints_tell_the_changed_pieces(spark):
+    lines = [f"Line {k} of the text. " for k in range(2000)]
+    texts = [("".join(lines), "".join(lines[:700] + ["A new line. "] + lines[702:])), ("", None), (PROSE, PROSE), ("".join(lines), PROSE)]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "id long, a string, b string")
+    sets = rows.select("id", "a", "b", *(sketches.digests(F.col(c)).alias(f"{c}_set") for c in "ab"))
+    prints = sets.select("*", *(sketches.fingerprint(F.col(c), sketches.cells(F.col(f"{c}_set"))).alias(f"{c}_print") for c in "ab"))
+    for r in prints.withColumn("changed", sketches.changes(F.col("a_print"), F.col("b_print"))).collect():
+        assert (r.a_print == r.b_print) == (r.id in (1, 2))
+        assert r.changed is None if r.id == 3 else set(r.changed) == set(r.a_set) ^ set(r.b_set)
 
 
 def test_repeated_pieces_count(spark):
     line, other = "The same line again. ", "Something else here. "
-    texts = [(0, line * 900, line * 600 + other * 300), (1, line * 3 + other, line * 3 + other), (2, "", None)]
-    rows = spark.createDataFrame(texts, "id long, a string, b string").select("id", F.lit("k").alias("kind"), *(sketches.digests(F.col(c)).alias(c) for c in "ab"))
-    assert all(len(set(r.a)) == len(r.a) for r in rows.collect())
-    near = {r.id: r.likeness for r in sketches.likeness(rows).collect()}
-    assert near[1] == near[2] == 1 and abs(near[0] - 2 / 3) < 0.01
+    texts = [(0, line * 900, line * 600 + other * 300), (1, line * 3 + other, line * 3 + other), (2, "", None), (3, line * 4, line * 3 + other)]
+    rows = spark.createDataFrame(texts, "id long, a string, b string")
+    rows = rows.withColumns({f"{c}_set": sketches.digests(F.col(c)) for c in "ab"})
+    rows = rows.withColumns({f"{c}_cells": sketches.cells(F.col(f"{c}_set")) for c in "ab"})
+    assert all(len(set(r.a_set)) == len(r.a_set) for r in rows.collect())
+    near = {r.id: r.near for r in sketches.compare(rows, ["id"], {"near": ("a", "b")}, []).collect()}
+    assert near[1] == near[2] == 1 and abs(near[0] - 2 / 3) < 0.01 and near[3] == 0.75
 
 
 def test_chat_examples_can_be_read_back(spark):
