@@ -149,7 +149,14 @@ def test_articles_follow_the_host(spark):
     ('<body><div class="content with-sidebar"><p>One two</p></div><div class="site-footer">Us</div>', "One two"),
     ('<head><title>T</title><body><form><div class="nav">Home</div><p>One two three</p></form>', "One two three"),
     ('<body><div class="ad">Buy one and get two today</div><article><h1>One</h1><p>Two</p></article>', "One\n\nTwo"),
-    ('<body><div class="text"><p>One two</p></div><div class="comments"><p>Me too</p><p>And me</p><p>Me three</p></div>', "One two")])
+    ('<body><div class="text"><p>One two</p></div><div class="comments"><p>Me too</p><p>And me</p><p>Me three</p></div>', "One two"),
+    ('<body><div><h1>One</h1><p>Two</p></div><footer><p>We are a very long footer</p><p>with more text</p><p>than the article</p></footer>', "One\n\nTwo"),
+    ('<body><div class="cookie-notice"><p>We use cookies and say so at length</p></div><article><p>One two</p></article>', "One two"),
+    ('<body><header><h1>Site</h1></header><article><header class="post-header"><h1>One</h1></header><p>Two</p><footer>Tags</footer></article>', "One\n\nTwo"),
+    ('<body><article><p class="advert">Buy<p>One</p><button>Send</button><select><option>A</select><ul><li>Two<li class="ad">Buy<li>Three</ul></article>', "One\n\nTwo\n\nThree"),
+    ("<body><article><p title=it's>One</p><p data-x='a>b' id=x=\"y>Two</p></article>", "One\n\nTwo"),
+    ('<body><a href="#m">Skip</a><form id="aspnet"><div class="menu">Home</div><h1>One</h1><p>Two</p></form>', "One\n\nTwo"),
+    ('<body><nav>Home</nav><footer>Us</footer>', "")])
 def test_side_parts_leave_the_article(page, text):
     assert articles.article(page, None) == text
 
