@@ -6,21 +6,27 @@ check hashes.  Subtracting two texts' cells cancels what they share.  A cell lef
 uncovers others (peeling).
 
 A fingerprint holds three tables of eight cells, enough for about a dozen differences at any text length.  Two stored
-fingerprints are compared with ``changes``.  Where they don't peel, ``compare`` builds larger tables from the digests.
+fingerprints are compared with ``changes``.  Where they don't peel, ``differing`` retries with tables as wide as the texts
+need, and again wider for those that fail.  Spark makes the digests; the tables of a whole batch are peeled at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridedemand.llm.common import stored
+from ridedemand.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 PIECE = r"(?:[^\s.]+[ \t]+){0,7}\S+\s*"
-TABLES, CELLS, ROUNDS = 3, 8, 8
+TABLES, CELLS = 3, 8
+CELL = np.dtype([("n", "<i4"), ("d", "<u8"), ("h", "<u8")])
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -44,133 +50,103 @@ def digests(text: Column) -> Column:
         F.size(F.array_distinct(found)) == F.size(found), found).otherwise(numbered(found)))
 
 
-def xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
-
-
-def place(digest: Column, table: int) -> Column:
-    """The digest's cell in one table of a fingerprint: three of its own bits."""
-    return F.shiftright(digest, 3 * table).bitwiseAND(F.lit(CELLS - 1).cast("long")).cast("int")
-
-
-def cells(found: Column) -> Column:
-    """The tables of a fingerprint, one after the other, as an array of (n, d, h)."""
-    def one(table: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: let(
-            F.filter(found, lambda d: place(d, table) == i),
-            lambda own: F.struct(F.size(own).alias("n"), xor(own).alias("d"), xor(F.transform(own, lambda d: F.xxhash64(d))).alias("h"))))
-    return F.concat(*map(one, range(TABLES)))
-
-
-def fingerprint(text: Column, table: Column) -> Column:
-    """The digest of the whole text and its cells as hex digits: ``text/n:d:h/n:d:h/...``, an empty cell as nothing."""
-    written = F.transform(table, lambda c: F.when(c["n"] == 0, "").otherwise(F.concat_ws(":", F.hex(c["n"]), F.hex(c["d"]), F.hex(c["h"]))))
-    return F.lower(F.concat_ws("/", F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), F.array_join(written, "/")))
-
-
-def read_cells(written: Column) -> Column:
-    """The cells of a stored fingerprint."""
-    number = lambda part, k: F.coalesce(F.conv(F.get(part, F.lit(k)), 16, -10).cast("long"), F.lit(0).cast("long"))
-    return F.transform(F.slice(F.split(written, "/"), 2, TABLES * CELLS), lambda c: let(F.split(c, ":"), lambda part: F.struct(
-        number(part, 0).cast("int").alias("n"), number(part, 1).alias("d"), number(part, 2).alias("h"))))
-
-
-def peel(left: Column, right: Column) -> Column:
-    """Digests that only one of two fingerprints' cells holds, or null where the difference is too large to peel."""
-    gone = F.zip_with(left, right, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["h"].bitwiseXOR(y["h"]).alias("h")))
-    empty = lambda c: (c["n"] == 0) & (c["d"] == 0) & (c["h"] == 0)
-
-    def take(state: Column) -> Column:
-        alone = F.array_distinct(F.transform(
-            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["d"]) == c["h"])),
-            lambda c: F.struct(c["n"].alias("n"), c["d"].alias("d"), F.array(*(place(c["d"], t) + t * CELLS for t in range(TABLES))).alias("at"))))
-        return let(alone, lambda found: F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(found, lambda x: F.array_contains(x["at"], i)), c, lambda s, x: F.struct(
-                    (s["n"] - x["n"]).alias("n"), s["d"].bitwiseXOR(x["d"]).alias("d"), s["h"].bitwiseXOR(F.xxhash64(x["d"])).alias("h")))).alias("cells"),
-            F.concat(state["found"], F.transform(found, lambda x: x["d"])).alias("found")))
-
-    start = F.struct(gone.alias("cells"), F.array().cast("array<bigint>").alias("found"))
-    # Where no cell is empty, far more digests differ than the tables can give back.
-    return let(start, lambda s: F.when(F.exists(s["cells"], empty), F.aggregate(
-        F.sequence(F.lit(1), F.lit(ROUNDS)), s, lambda state, _: take(state),
-        lambda state: F.when(F.forall(state["cells"], empty), state["found"]))))
-
-
-def changes(one: Column, other: Column) -> Column:
-    """Digests of the pieces that only one of two stored fingerprints' texts has; null where they are too many."""
-    return peel(read_cells(one), read_cells(other))
-
-
-def cell(digest: Column, table: int, size: Column, attempt: int) -> Column:
-    """The digest's cell in one of the larger tables."""
-    return F.pmod(F.xxhash64(digest, F.lit(attempt * TABLES + table)), size) * TABLES + table
-
-
-def merged(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the same cell as one; recovered digests (``found``) stay as they are."""
-    return rows.groupBy(*keys, "size", "cell", "found").agg(
-        F.sum("n").alias("n"), F.expr("bit_xor(d)").alias("d"), F.expr("bit_xor(h)").alias("h")).where(
-        "found is not null or n <> 0 or d <> 0 or h <> 0")
-
-
-def differences(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
-    """(keys, differing) of pairs of digest sets ``a`` and ``b`` by larger tables; null if they don't peel, no row if equal.
-
-    Only cells in use are rows, so wide tables cost no more than narrow ones.  Each table has 16 cells for each digest
-    and 512 more: three passes, one for each table, then leave about one pair in a million.
-    """
-    size = ((F.size("a") + F.size("b")) * 16 + 512) * 2 ** attempt
-    signed = F.concat(F.transform("a", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))),
-                      F.transform("b", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
-    rows = pairs.select(*keys, size.alias("size"), F.explode(signed).alias("x")).select(*keys, "size", "x.d", "x.n")
-    places = F.array(*(cell(F.col("d"), t, F.col("size"), attempt) for t in range(TABLES)))
-    none = F.lit(None).cast("long")
-    left = merged(rows.select(*keys, "size", F.explode(places).alias("cell"), "n", "d", F.xxhash64("d").alias("h"), none.alias("found")), keys)
-    for here in range(TABLES):
-        alone = F.col("found").isNull() & (F.pmod("cell", F.lit(TABLES)) == here) & (F.abs("n") == 1) & (F.xxhash64("d") == F.col("h"))
-        row = lambda c, found, n: F.struct(c.cast("long").alias("cell"), found.alias("found"), n.alias("n"), F.col("d"), F.col("h"))
-        gone = [row(cell(F.col("d"), t, F.col("size"), attempt), none, -F.col("n")) for t in range(TABLES) if t != here]
-        out = F.when(alone, F.array(row(F.lit(-1), F.col("d"), F.col("n")), *gone)).otherwise(
-            F.array(row(F.col("cell"), F.col("found"), F.col("n"))))
-        left = merged(left.select(*keys, "size", F.explode(out).alias("x")).select(*keys, "size", "x.*"), keys)
-    return left.groupBy(*keys).agg(F.when(F.count_if(F.col("found").isNull()) == 0, F.count("found")).alias("differing"))
-
-
-def compare(rows: DataFrame, keys: list[str], pairs: dict[str, tuple[str, str]], carried: list[str]) -> DataFrame:
-    """Likeness of pairs of texts in each row: shared digests as a share of both sets, 1 where both are empty.
-
-    ``keys`` name a row (none is null) and ``rows`` should be partitioned by some of them, so that no digest is
-    shuffled.  ``pairs`` maps the name of a result to two columns; for a column ``x``, ``x_set`` holds its digests and
-    ``x_cells`` the cells of its fingerprint.  ``carried`` columns come along.  Fingerprints are subtracted and peeled
-    first; pairs that fail are tried with tables built from all digests, again larger for those that fail once more.
-    """
-    def half(name: str) -> tuple[Column, Column]:
-        a, b = (f"{c}_set" for c in pairs[name])
-        return F.col(a), F.col(b)
-
-    few = {n: F.size(peel(F.col(f"{a}_cells"), F.col(f"{b}_cells"))) for n, (a, b) in pairs.items()}
-    quick = rows.select(*keys, *carried, *(c.alias(f"{n}_few") for n, c in few.items()),
-                        *((F.size(half(n)[0]) + F.size(half(n)[1])).alias(f"{n}_all") for n in pairs))
-    full = rows.select(*keys, F.explode(F.filter(F.array(*(
-        F.when(F.coalesce(few[n], F.lit(-1)) < 0, F.struct(F.lit(n).alias("pair"), half(n)[0].alias("a"), half(n)[1].alias("b")))
-        for n in pairs)), lambda p: p.isNotNull())).alias("p")).select(*keys, "p.*")
-
-    def larger(open_: DataFrame, attempt: int) -> DataFrame:
-        return differences(open_, [*keys, "pair"], attempt).groupBy(*keys).agg(*(
-            F.max(F.when(F.col("pair") == n, F.coalesce("differing", F.lit(-1)))).alias(f"{n}_many") for n in pairs))
-
-    def settled(done: DataFrame) -> DataFrame:
-        """-1 stands for pairs that failed; a pair without a row has no difference."""
-        return done.select(*keys, *carried, *(f"{n}_all" for n in pairs), *(F.when(F.col(f"{n}_few") >= 0, F.col(f"{n}_few")).otherwise(
-            F.coalesce(f"{n}_many", F.lit(0))).cast("long").alias(f"{n}_few") for n in pairs))
-
-    done = stored(settled(quick.join(larger(full, 0), keys, "left")), "sketch-likeness")
-    for attempt in count(1):
-        failed = done.where(" or ".join(f"{n}_few < 0" for n in pairs)).select(*keys)
-        if failed.isEmpty():
-            break
-        done = stored(settled(done.join(larger(full.join(failed, keys, "left_semi"), attempt), keys, "left")), "sketch-likeness")
-    return done.select(*keys, *carried, *(F.when(F.col(f"{n}_all") == 0, 1.0).otherwise(
-        1 - F.col(f"{n}_few") / F.col(f"{n}_all")).alias(n) for n in pairs))
+class Sets(NamedTuple):
+    """The digests of a batch of texts: each with the number of its text, and the size of every text's set."""
+
+    owner: np.ndarray
+    digest: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def read(cls, lists: pa.ListArray) -> Sets:
+        """From a column of digest arrays; null counts as empty."""
+        size = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        return cls(np.repeat(np.arange(len(size)), size), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), size)
+
+    def pick(self, texts: np.ndarray) -> Sets:
+        """These texts alone, numbered anew."""
+        number = np.full(len(self.size), -1)
+        number[texts] = np.arange(len(texts))
+        keep = number[self.owner] >= 0
+        return Sets(number[self.owner[keep]], self.digest[keep], self.size[texts])
+
+
+def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A hash of 64-bit numbers (the last steps of SplitMix64)."""
+    x = x + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+class Sketches:
+    """The tables of a batch of texts, side by side; ``width`` has the cells of one table for each text."""
+
+    def __init__(self, width: np.ndarray, attempt: int = 0):
+        self.width, self.attempt = width, attempt
+        self.start = np.cumsum(width) - width
+        self.cells = np.zeros((TABLES, int(width.sum())), CELL)
+
+    def add(self, owner: np.ndarray, digest: np.ndarray, sign: np.ndarray | int) -> Sketches:
+        """Add digests to their cells, or take them out with a ``sign`` of -1."""
+        check = mixed(digest)
+        for t in range(TABLES):
+            own = mixed(digest, 1 + t + TABLES * self.attempt) % self.width[owner].astype(np.uint64)
+            at = self.start[owner] + own.astype(np.int64)
+            np.add.at(self.cells["n"][t], at, sign)
+            np.bitwise_xor.at(self.cells["d"][t], at, digest)
+            np.bitwise_xor.at(self.cells["h"][t], at, check)
+        return self
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray]:
+        """Number of digests recovered for each text, -1 where some are left, and all recovered digests.
+
+        One table is searched at a time: there, a digest is alone in one cell at most.
+        """
+        owner = np.repeat(np.arange(len(self.width)), self.width)
+        count, found, idle, t = np.zeros(len(self.width), np.int64), [np.zeros(0, np.uint64)], 0, 0
+        while idle < TABLES:
+            c = self.cells[t]
+            at = np.flatnonzero(np.abs(c["n"]) == 1)
+            at = at[mixed(c["d"][at]) == c["h"][at]]
+            digest, sign = c["d"][at], c["n"][at]
+            self.add(owner[at], digest, -sign)
+            np.add.at(count, owner[at], 1)
+            found.append(digest)
+            idle, t = 0 if len(at) else idle + 1, (t + 1) % TABLES
+        left = (self.cells["n"] != 0) | (self.cells["d"] != 0) | (self.cells["h"] != 0)
+        count[owner[left.any(axis=0)]] = -1
+        return count, np.concatenate(found)
+
+
+def fingerprints(texts: Sets) -> list[str]:
+    """Each text's tables of eight cells as hex digits."""
+    tables = Sketches(np.full(len(texts.size), CELLS)).add(texts.owner, texts.digest, 1).cells
+    rows = tables.reshape(TABLES, -1, CELLS).transpose(1, 0, 2)
+    return [row.tobytes().hex() for row in rows]
+
+
+def changes(one: str, other: str) -> set[int] | None:
+    """Digests of the pieces that only one of two stored fingerprints' texts has; None where they are too many."""
+    a, b = (np.frombuffer(bytes.fromhex(x), CELL).reshape(TABLES, CELLS) for x in (one, other))
+    gone = Sketches(np.array([CELLS]))
+    gone.cells["n"], gone.cells["d"], gone.cells["h"] = a["n"] - b["n"], a["d"] ^ b["d"], a["h"] ^ b["h"]
+    count, found = gone.peel()
+    return None if count[0] < 0 else set(found.view(np.int64).tolist())
+
+
+def differing(one: Sets, other: Sets) -> np.ndarray:
+    """How many digests only one text of each pair has: by tables of eight cells, then by ever wider ones."""
+    count, attempt = np.full(len(one.size), -1), 0
+    while len(failed := np.flatnonzero(count < 0)):
+        a, b = one.pick(failed), other.pick(failed)
+        width = (a.size + b.size) * 2 ** (attempt - 1) + CELLS if attempt else np.full(len(failed), CELLS)
+        count[failed] = Sketches(width, attempt).add(a.owner, a.digest, 1).add(b.owner, b.digest, -1).peel()[0]
+        attempt += 1
+    return count
+
+
+def likeness(one: Sets, other: Sets) -> np.ndarray:
+    """Shared digests of each pair of texts as a share of both sets: 1 for equal or two empty texts, 0 for unlike ones."""
+    both = one.size + other.size
+    return 1 - differing(one, other) / np.maximum(both, 1)
