@@ -6,27 +6,24 @@ check hashes.  Subtracting two texts' cells cancels what they share.  A cell lef
 uncovers others (peeling).
 
 A fingerprint holds three tables of eight cells, enough for about a dozen differences at any text length.  Two stored
-fingerprints are compared with ``changes``.  Where they don't peel, ``differing`` retries with tables as wide as the texts
-need, and again wider for those that fail.  Spark makes the digests; the tables of a whole batch are peeled at once.
+fingerprints are compared with ``changes``.  Where they don't peel, ``likeness`` retries with a table as wide as the
+texts need; digests that still share a cell there are peeled from three tables of their own, wider ones if those fail.
+All of it happens inside a row, so texts of any length cost no shuffle; the work grows with the number of pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridedemand.shipping import ship_by_value
-
-ship_by_value(__name__)
-
 PIECE = r"(?:[^\s.]+[ \t]+){0,7}\S+\s*"
-TABLES, CELLS = 3, 8
-CELL = np.dtype([("n", "<i4"), ("d", "<u8"), ("h", "<u8")])
+#: Tables of a sketch, bits that choose a cell at the first, second and third attempt, rounds of peeling.
+TABLES, BITS, ROUNDS = 3, (3, 5, 7), 8
+CELLS = 2 ** BITS[0]
+#: Cells of the wide table for each digest: about one digest in eight then shares its cell with another.
+WIDTH = 8
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -46,107 +43,117 @@ def numbered(found: Column) -> Column:
 def digests(text: Column) -> Column:
     """Distinct digests of a text's pieces, one for each time a piece occurs; none for a null or empty text."""
     pieces = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
-    return let(F.array_sort(pieces), lambda found: F.when(
+    return let(F.sort_array(pieces), lambda found: F.when(
         F.size(F.array_distinct(found)) == F.size(found), found).otherwise(numbered(found)))
 
 
-class Sets(NamedTuple):
-    """The digests of a batch of texts: each with the number of its text, and the size of every text's set."""
-
-    owner: np.ndarray
-    digest: np.ndarray
-    size: np.ndarray
-
-    @classmethod
-    def read(cls, lists: pa.ListArray) -> Sets:
-        """From a column of digest arrays; null counts as empty."""
-        size = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        return cls(np.repeat(np.arange(len(size)), size), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), size)
-
-    def pick(self, texts: np.ndarray) -> Sets:
-        """These texts alone, numbered anew."""
-        number = np.full(len(self.size), -1)
-        number[texts] = np.arange(len(texts))
-        keep = number[self.owner] >= 0
-        return Sets(number[self.owner[keep]], self.digest[keep], self.size[texts])
-
-
-def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A hash of 64-bit numbers (the last steps of SplitMix64)."""
-    x = x + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class Sketches:
-    """The tables of a batch of texts, side by side; ``width`` has the cells of one table for each text."""
-
-    def __init__(self, width: np.ndarray, attempt: int = 0):
-        self.width, self.attempt = width, attempt
-        self.start = np.cumsum(width) - width
-        self.cells = np.zeros((TABLES, int(width.sum())), CELL)
-
-    def add(self, owner: np.ndarray, digest: np.ndarray, sign: np.ndarray | int) -> Sketches:
-        """Add digests to their cells, or take them out with a ``sign`` of -1."""
-        check = mixed(digest)
-        for t in range(TABLES):
-            own = mixed(digest, 1 + t + TABLES * self.attempt) % self.width[owner].astype(np.uint64)
-            at = self.start[owner] + own.astype(np.int64)
-            np.add.at(self.cells["n"][t], at, sign)
-            np.bitwise_xor.at(self.cells["d"][t], at, digest)
-            np.bitwise_xor.at(self.cells["h"][t], at, check)
-        return self
-
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """Number of digests recovered for each text, -1 where some are left, and all recovered digests.
-
-        One table is searched at a time: there, a digest is alone in one cell at most.
-        """
-        owner = np.repeat(np.arange(len(self.width)), self.width)
-        count, found, idle, t = np.zeros(len(self.width), np.int64), [np.zeros(0, np.uint64)], 0, 0
-        while idle < TABLES:
-            c = self.cells[t]
-            at = np.flatnonzero(np.abs(c["n"]) == 1)
-            at = at[mixed(c["d"][at]) == c["h"][at]]
-            digest, sign = c["d"][at], c["n"][at]
-            self.add(owner[at], digest, -sign)
-            np.add.at(count, owner[at], 1)
-            found.append(digest)
-            idle, t = 0 if len(at) else idle + 1, (t + 1) % TABLES
-        left = (self.cells["n"] != 0) | (self.cells["d"] != 0) | (self.cells["h"] != 0)
-        count[owner[left.any(axis=0)]] = -1
-        return count, np.concatenate(found)
-
-
-def fingerprints(texts: Sets) -> list[str]:
-    """Each text's tables of eight cells as hex digits."""
-    tables = Sketches(np.full(len(texts.size), CELLS)).add(texts.owner, texts.digest, 1).cells
-    rows = tables.reshape(TABLES, -1, CELLS).transpose(1, 0, 2)
-    return [row.tobytes().hex() for row in rows]
-
-
-def changes(one: str, other: str) -> set[int] | None:
-    """Digests of the pieces that only one of two stored fingerprints' texts has; None where they are too many."""
-    a, b = (np.frombuffer(bytes.fromhex(x), CELL).reshape(TABLES, CELLS) for x in (one, other))
-    gone = Sketches(np.array([CELLS]))
-    gone.cells["n"], gone.cells["d"], gone.cells["h"] = a["n"] - b["n"], a["d"] ^ b["d"], a["h"] ^ b["h"]
-    count, found = gone.peel()
-    return None if count[0] < 0 else set(found.view(np.int64).tolist())
-
-
-def differing(one: Sets, other: Sets) -> np.ndarray:
-    """How many digests only one text of each pair has: by tables of eight cells, then by ever wider ones."""
-    count, attempt = np.full(len(one.size), -1), 0
-    while len(failed := np.flatnonzero(count < 0)):
-        a, b = one.pick(failed), other.pick(failed)
-        width = (a.size + b.size) * 2 ** (attempt - 1) + CELLS if attempt else np.full(len(failed), CELLS)
-        count[failed] = Sketches(width, attempt).add(a.owner, a.digest, 1).add(b.owner, b.digest, -1).peel()[0]
-        attempt += 1
-    return count
-
-
-def likeness(one: Sets, other: Sets) -> np.ndarray:
-    """Shared digests of each pair of texts as a share of both sets: 1 for equal or two empty texts, 0 for unlike ones."""
-    both = one.size + other.size
-    return 1 - differing(one, other) / np.maximum(both, 1)
+def xor(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
+
+
+def place(digest: Column, table: int, attempt: int = 0) -> Column:
+    """The digest's cell in one table: some of its own last bits, or of another hash of it in wider tables."""
+    bits = BITS[attempt]
+    own = F.xxhash64(digest, F.lit(attempt)) if attempt else digest
+    return F.shiftright(own, bits * table).bitwiseAND(F.lit(2 ** bits - 1).cast("long")).cast("int")
+
+
+def summed(own: Column) -> Column:
+    """The cell that holds these digests: their count, XOR and XOR of check hashes."""
+    return F.struct(F.size(own).alias("n"), xor(own).alias("d"), xor(F.transform(own, lambda d: F.xxhash64(d))).alias("h"))
+
+
+def cells(found: Column, attempt: int = 0) -> Column:
+    """The tables of a set of digests, one after the other, as an array of (n, d, h)."""
+    number = lambda n: F.lit(n).cast("long")
+
+    def one(hashes: Column, table: int) -> Column:
+        low, last = BITS[attempt] * table, 2 ** BITS[attempt] - 1
+        return F.transform(F.sequence(number(0), number(last << low), number(1 << low)), lambda bits: let(
+            F.filter(hashes, lambda d: d.bitwiseAND(number(last << low)) == bits) if not attempt else
+            F.filter(hashes, lambda d: F.xxhash64(d, F.lit(attempt)).bitwiseAND(number(last << low)) == bits), summed))
+    return F.concat(*(one(found, t) for t in range(TABLES)))
+
+
+def fingerprint(text: Column, table: Column) -> Column:
+    """The digest of the whole text and its cells as hex digits: ``text/n:d:h/n:d:h/...``, an empty cell as nothing."""
+    written = F.transform(table, lambda c: F.when(c["n"] == 0, "").otherwise(F.concat_ws(":", F.hex(c["n"]), F.hex(c["d"]), F.hex(c["h"]))))
+    return F.lower(F.concat_ws("/", F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), F.array_join(written, "/")))
+
+
+def read_cells(written: Column) -> Column:
+    """The cells of a stored fingerprint."""
+    number = lambda part, k: F.coalesce(F.conv(F.get(part, F.lit(k)), 16, -10).cast("long"), F.lit(0).cast("long"))
+    return F.transform(F.slice(F.split(written, "/"), 2, TABLES * CELLS), lambda c: let(F.split(c, ":"), lambda part: F.struct(
+        number(part, 0).cast("int").alias("n"), number(part, 1).alias("d"), number(part, 2).alias("h"))))
+
+
+def peel(left: Column, right: Column, attempt: int = 0) -> Column:
+    """Digests that only one of two sketches' cells holds, or null where the difference is too large to peel."""
+    gone = F.zip_with(left, right, lambda x, y: F.struct(
+        (x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["h"].bitwiseXOR(y["h"]).alias("h")))
+    empty = lambda c: (c["n"] == 0) & (c["d"] == 0) & (c["h"] == 0)
+    at = lambda d: F.array(*(place(d, t, attempt) + t * 2 ** BITS[attempt] for t in range(TABLES)))
+
+    def take(state: Column) -> Column:
+        alone = F.array_distinct(F.transform(
+            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["d"]) == c["h"])),
+            lambda c: F.struct(c["n"].alias("n"), c["d"].alias("d"), at(c["d"]).alias("at"))))
+        return let(alone, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
+            F.transform(state["cells"], lambda c, i: F.aggregate(
+                F.filter(found, lambda x: F.array_contains(x["at"], i)), c, lambda s, x: F.struct(
+                    (s["n"] - x["n"]).alias("n"), s["d"].bitwiseXOR(x["d"]).alias("d"), s["h"].bitwiseXOR(F.xxhash64(x["d"])).alias("h")))).alias("cells"),
+            F.concat(state["found"], F.transform(found, lambda x: x["d"])).alias("found"))))
+
+    start = F.struct(gone.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    # Where no cell is empty, far more digests differ than the tables can give back.
+    return let(start, lambda s: F.when(F.exists(s["cells"], empty), F.aggregate(
+        F.sequence(F.lit(1), F.lit(ROUNDS)), s, lambda state, _: take(state),
+        lambda state: F.when(F.forall(state["cells"], empty), state["found"]))))
+
+
+def changes(one: Column, other: Column) -> Column:
+    """Digests of the pieces that only one of two stored fingerprints' texts has; null where they are too many."""
+    return peel(read_cells(one), read_cells(other))
+
+
+def differing(one: Column, other: Column) -> Column:
+    """How many digests only one of two sets has.
+
+    Digests are put in a wide table by their first bits: in sorted order, the digests of a cell stand together.  A cell
+    with several differing digests is peeled.  That fails for about one pair of them in 500, with the next wider tables
+    for one in 30,000 of those; what fails three times is compared directly.
+    """
+    side = lambda found, n: F.transform(found, lambda d: F.struct(d.alias("d"), F.lit(n).alias("side")))
+    own = lambda part, n: F.transform(F.filter(part, lambda x: x["side"] == n), lambda x: x["d"])
+
+    def peeled(a: Column, b: Column, attempt: int = 0) -> Column:
+        if attempt == len(BITS):
+            return F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+        return let(peel(cells(a, attempt), cells(b, attempt), attempt),
+                   lambda found: F.when(found.isNull(), peeled(a, b, attempt + 1)).otherwise(F.size(found)))
+
+    def cell(part: Column) -> Column:
+        sides = F.struct(own(part, 0).alias("a"), own(part, 1).alias("b"))
+        return let(sides, lambda p: let(F.struct(summed(p["a"]).alias("a"), summed(p["b"]).alias("b")), lambda c: F.when(
+            c["a"] == c["b"], 0).otherwise(peeled(p["a"], p["b"]))))
+
+    def table(both: Column) -> Column:
+        bits = F.greatest(F.lit(1), F.ceil(F.log2(F.size(both) * WIDTH)).cast("int"))
+        first = let(64 - bits, lambda rest: F.transform(both, lambda x: F.call_function("shiftrightunsigned", x["d"], rest)))
+        begins = let(first, lambda f: F.filter(F.transform(f, lambda x, i: F.when((i == 0) | (F.get(f, i - 1) != x), i)), lambda i: i.isNotNull()))
+        return let(begins, lambda at: F.transform(at, lambda i, k: let(
+            F.coalesce(F.get(at, k + 1), F.size(both)) - i,
+            lambda n: F.when(n == 1, 1).otherwise(let(F.slice(both, i + 1, n), cell)))))
+
+    return F.aggregate(let(F.sort_array(F.concat(side(one, 0), side(other, 1))), table), F.lit(0), lambda n, more: n + more)
+
+
+def likeness(one: Column, other: Column, one_cells: Column, other_cells: Column) -> Column:
+    """Shared digests of two texts as a share of both sets: 1 for equal or two empty texts, 0 where nothing is shared.
+
+    ``one`` and ``other`` are the texts' digests, the cells those of their fingerprints, which are subtracted first.
+    """
+    n = let(peel(one_cells, other_cells), lambda found: F.when(found.isNull(), differing(one, other)).otherwise(F.size(found)))
+    both = F.size(one) + F.size(other)
+    return F.when(both == 0, 1.0).otherwise(1 - n / both)

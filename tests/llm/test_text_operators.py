@@ -5,7 +5,6 @@ import zlib
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -171,36 +170,44 @@ def test_articles_keep_titles_above_their_parts(page):
     assert articles.article(page, path) == "Title\n\nOpening\n\nOne two three four\n\nFive six seven eight"
 
 
-def digest_sets(*texts):
-    return sketches.Sets.read(pa.array(texts, pa.list_(pa.int64())))
+@pytest.mark.parametrize("hashed", [True, False])  # plain numbers share their first bits, so that the wide table doesn't part them
+def test_shares_of_digests_give_exact_differences(spark, hashed):
+    sets = [(0, [1, 2, 3], [2, 3, 4]), (1, [], []), (2, list(range(500)), list(range(1000, 1500))), (3, [5], [5]),
+            (4, list(range(5000)), list(range(100, 9000))), (5, [], [7])]
+    pairs = spark.createDataFrame(sets, "id long, a array<long>, b array<long>")
+    if hashed:
+        pairs = pairs.select("id", *(F.transform(c, lambda d: F.xxhash64(d)).alias(c) for c in "ab"))
+    got = pairs.select("id", sketches.differing(F.col("a"), F.col("b")).alias("n")).collect()
+    assert {r.id: r.n for r in got} == {i: len(set(a) ^ set(b)) for i, a, b in sets}
 
 
-def test_ever_wider_tables_give_exact_differences():
-    sets = [([1, 2, 3], [2, 3, 4]), ([], []), (range(500), range(1000, 1500)), ([5], [5]), (range(5000), range(100, 9000)), (None, [7])]
-    sets += [(range(k, k + 40), range(-k, 40 - k)) for k in range(1, 3000)]
-    one, other = (digest_sets(*side) for side in zip(*sets))
-    assert sketches.differing(one, other).tolist() == [len(set(a or []) ^ set(b)) for a, b in sets]
-    assert sketches.differing(digest_sets(), digest_sets()).tolist() == []
+def test_wider_tables_recover_what_narrow_ones_cannot(spark):
+    rows = spark.range(200).select("id", *(F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.xxhash64("id", i, F.lit(s))).alias(s) for s in "ab"))
+    tries = [F.size(sketches.peel(*(sketches.cells(F.col(c), k) for c in "ab"), k)) for k in range(3)]
+    found = rows.select(*(F.count_if(t == 24).alias(f"n{k}") for k, t in enumerate(tries))).first()
+    assert found.n0 < found.n1 <= found.n2 == 200
 
 
 def test_stored_fingerprints_tell_the_changed_pieces(spark):
     lines = [f"Line {k} of the text. " for k in range(2000)]
     texts = [("".join(lines), "".join(lines[:700] + ["A new line. "] + lines[702:])), ("", None), (PROSE, PROSE), ("".join(lines), PROSE)]
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "id long, a string, b string")
-    for r in rows.select("id", *(sketches.digests(F.col(c)).alias(c) for c in "ab")).collect():
-        one, other = sketches.fingerprints(digest_sets(r.a, r.b))
-        changed = sketches.changes(one, other)
-        assert (one == other) == (r.id in (1, 2))
-        assert changed is None if r.id == 3 else changed == set(r.a) ^ set(r.b)
+    sets = rows.select("id", "a", "b", *(sketches.digests(F.col(c)).alias(f"{c}_set") for c in "ab"))
+    prints = sets.select("*", *(sketches.fingerprint(F.col(c), sketches.cells(F.col(f"{c}_set"))).alias(f"{c}_print") for c in "ab"))
+    for r in prints.withColumn("changed", sketches.changes(F.col("a_print"), F.col("b_print"))).collect():
+        assert (r.a_print == r.b_print) == (r.id in (1, 2))
+        assert r.changed is None if r.id == 3 else set(r.changed) == set(r.a_set) ^ set(r.b_set)
 
 
 def test_repeated_pieces_count(spark):
     line, other = "The same line again. ", "Something else here. "
     texts = [(0, line * 900, line * 600 + other * 300), (1, line * 3 + other, line * 3 + other), (2, "", None), (3, line * 4, line * 3 + other)]
     rows = spark.createDataFrame(texts, "id long, a string, b string")
-    found = sorted(rows.select("id", *(sketches.digests(F.col(c)).alias(c) for c in "ab")).collect())
-    assert all(len(set(r.a)) == len(r.a) for r in found)
-    near = sketches.likeness(digest_sets(*(r.a for r in found)), digest_sets(*(r.b for r in found)))
+    rows = rows.withColumns({f"{c}_set": sketches.digests(F.col(c)) for c in "ab"})
+    rows = rows.withColumns({f"{c}_cells": sketches.cells(F.col(f"{c}_set")) for c in "ab"})
+    assert all(len(set(r.a_set)) == len(r.a_set) for r in rows.collect())
+    likeness = sketches.likeness(*(F.col(f"{c}_{part}") for part in ("set", "cells") for c in "ab"))
+    near = {r.id: r.near for r in rows.select("id", likeness.alias("near")).collect()}
     assert near[1] == near[2] == 1 and abs(near[0] - 2 / 3) < 0.01 and near[3] == 0.75
 
 
