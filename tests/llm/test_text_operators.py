@@ -43,6 +43,15 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, PROSE), (1, other), (0, other.upper()[::-1])])
 
 
+def test_only_texts_with_benchmark_passages_go(spark, tmp_path):
+    spark.createDataFrame([(7, PROSE)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    held = f"Before it. {PROSE} After it."
+    rows = [(1, "a clean text"), (1, held), (None, held), (None, "another clean text"), (2, None), (3, ""), (4, held)]
+    kept = corpus_pipeline.without_benchmark(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert kept.columns == ["doc_id", "text"]
+    assert {tuple(r) for r in kept.collect()} == {r for r in rows if r[1] != held}
+
+
 def test_links_of_close_fingerprints_are_complete(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(-2**62, 2**62, 60)
