@@ -36,9 +36,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = passages(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that hold no passage of the benchmark; rows are told apart by their text, as ids may be shared or missing."""
+    key = F.xxhash64("text")
+    found = passages(docs.select(key.alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    held = found.select(F.col("doc_id").alias("text_key")).distinct()
+    return docs.withColumn("text_key", key).join(held, "text_key", "left_anti").drop("text_key")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
