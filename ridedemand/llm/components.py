@@ -12,17 +12,18 @@ def components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); root is the smallest node of its component.
 
     Each round hangs a node's larger neighbours on its smallest one, then its smaller neighbours; a hub
-    never forms pairs of its neighbours.  Every round is written to the shared checkpoint folder.
+    never forms pairs of its neighbours.  Every round is written to the shared checkpoint folder.  The joins are
+    sort-merge joins: a broadcast would gather a row for each node in the driver.
     """
     edges = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).where("a <> b")
     sign = None
     for _ in range(max_rounds):
         both = edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = both.join(low.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = large.where("a <> b").distinct()
         small_low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(small_low, "a").select(
+        small = large.join(small_low.hint("merge"), "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
             .alias("e")).select("e.*").where("a <> b").distinct()
         edges = stored(small, "components")

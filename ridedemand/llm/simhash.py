@@ -137,7 +137,7 @@ def near_links(fps: DataFrame, distance: int = DISTANCE) -> DataFrame:
     index = fps.select(F.col("fp").alias("a"), F.explode(F.concat(*keys)).alias("k")).select("a", "k.*")
     probe = fps.select(F.col("fp").alias("b"), F.explode(F.concat(*probes)).alias("k")).select("b", "k.*")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return (index.join(probe, (index["part"] == probe["part"]) & (index["key"] == probe["key"])
+    return (index.join(probe.hint("merge"), (index["part"] == probe["part"]) & (index["key"] == probe["key"])
                        & (F.col("a") != F.col("b")) & close)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -146,16 +146,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, distance:
     """(doc_id, fp, component_id) for every row; component_id is the smallest doc_id reachable over near links.
 
     Equal fingerprints are one node, so groups of copies never form pairs.  Texts without words share
-    fingerprint 0.  A repeated doc_id keeps its rows; an empty table gives an empty result.
+    fingerprint 0.  A repeated doc_id keeps its rows; an empty table gives an empty result.  Tables with a row for
+    each fingerprint are never broadcast, so the driver's memory does not grow with the documents.
     """
     own = stored(fingerprints(docs, words), "simhash-fingerprints")
     nodes = stored(own.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-nodes")
     group = components(stored(near_links(nodes.select("fp"), distance), "simhash-links"))
-    labelled = nodes.join(group, nodes["fp"] == group["node"], "left").select(
+    labelled = nodes.join(group.hint("merge"), nodes["fp"] == group["node"], "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     names = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    names = labelled.join(names, "root").select("fp", "component_id")
-    return own.join(names, "fp").select("doc_id", "fp", "component_id")
+    names = labelled.join(names.hint("merge"), "root").select("fp", "component_id")
+    return own.join(names.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -242,3 +242,9 @@ def test_forest_removes_false_findings(spark):
     ("the password is 'pa ss'", "pa ss"), ("Authorization: Bearer x.y~z", "x.y~z")])
 def test_assigned_values_of_any_form_are_candidates(text, value):
     assert value in [text[a:b] for a, b in secret_scan.spans(text)]
+
+
+def test_tables_of_fingerprints_are_not_broadcast(spark, odd):
+    links = simhash.near_links(simhash.fingerprints(odd).select("fp"))
+    for found in (links, simhash.near_duplicate_groups(odd)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
