@@ -1,8 +1,9 @@
 """Trip-line quality: header lines, repeated lines, late filing, birth years.
 
-Repeated-line detection groups by all fields; Spark's partial aggregation
-collapses copies map-side, so even a line copied millions of times is reduced
-to one partial count per task before the shuffle.
+Repeated-line detection shuffles a hash of each line first and then only the
+lines whose hash was found twice, which are grouped by all fields.  Spark's
+partial aggregation collapses copies map-side, so even a line copied millions
+of times is reduced to one partial count per task before the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,21 @@ def _month_index(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
+def possible_repeats(lines: DataFrame, cols) -> DataFrame:
+    """Every line that equals another one in ``cols``, and a few more that only seem to.
+
+    Hashes found twice are marked in a table of 64-bit words, at most 2^20 of
+    them whatever the input, which is broadcast.  Lines of other hashes are
+    unique and are left out without a shuffle.
+    """
+    hashed = lines.withColumn("_hash", F.xxhash64(*cols))
+    word, bit = F.shiftrightunsigned("_hash", 44), F.expr("shiftleft(1L, cast(_hash & 63 AS int))")
+    twice = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    marks = twice.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = hashed.join(F.broadcast(marks), word == F.col("_word")).filter(F.col("_bits").bitwiseAND(bit) != 0)
+    return marked.select(*lines.columns)
+
+
 def repeated_trip_lines(raw: DataFrame) -> DataFrame:
     """Trip lines found two or more times anywhere (all 15 fields, nulls equal)."""
     lines = raw.filter(~is_header_line("start_time"))
@@ -59,32 +75,30 @@ def late_filed_trips(raw: DataFrame) -> DataFrame:
 def trip_quality_report(raw: DataFrame) -> DataFrame:
     """Per trip file: lines, header lines, unusable starts and stations, repeats, late lines.
 
-    Copies are first collapsed by grouping on every column (file included);
-    each group's count then weighs the per-line checks, so the report needs
-    one shuffle over distinct lines and a small second aggregate per file.
+    Lines are checked and counted where they are read, so a file's counts are
+    all that is shuffled; only lines that may be repeated are compared in full.
     """
-    cols = ["file_name", *TRIP_FIELDS]
-    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
-    t = distinct.select(
+    t = raw.select(
         "file_name",
-        "c",
         is_header_line("start_time").alias("hdr"),
         parse_trip_time("start_time").alias("ts"),
         F.trim("start_station_id").try_cast("int").alias("sid"),
         file_month("file_name").alias("fm"),
     )
     hdr = F.col("hdr")
-    n = F.col("c")
-    return t.groupBy("file_name").agg(
-        F.sum(n).alias("lines"),
-        F.sum(F.when(hdr, n).otherwise(0)).cast("long").alias("header_lines"),
-        F.sum(F.when(~hdr & F.col("ts").isNull(), n).otherwise(0)).cast("long").alias("bad_start"),
-        F.sum(F.when(~hdr & F.col("sid").isNull(), n).otherwise(0)).cast("long").alias("no_station"),
-        F.sum(n - 1).alias("repeated"),
-        F.sum(
-            F.when(_month_index(F.col("ts")) < _month_index(F.col("fm")), n).otherwise(0)
-        ).cast("long").alias("late"),
+    checked = t.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(hdr).alias("header_lines"),
+        F.count_if(~hdr & F.col("ts").isNull()).alias("bad_start"),
+        F.count_if(~hdr & F.col("sid").isNull()).alias("no_station"),
+        F.lit(0).cast("long").alias("repeated"),
+        F.count_if(_month_index(F.col("ts")) < _month_index(F.col("fm"))).alias("late"),
     )
+    cols = ["file_name", *TRIP_FIELDS]
+    copies = possible_repeats(raw, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
+    counts = [c for c in checked.columns if c != "file_name"]
+    repeats = copies.select("file_name", *[(F.col("c") - 1 if c == "repeated" else F.lit(0).cast("long")).alias(c) for c in counts])
+    return checked.unionByName(repeats).groupBy("file_name").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def birth_year_repair(raw: DataFrame, floor: int = 1900, shift: int = 100) -> DataFrame:

@@ -3,7 +3,11 @@
 import os
 import re
 
+import pytest
+
+from ridedemand.operators import cleaning
 from ridedemand.plans import model_reports, trip_reports
+from ridedemand.streaming import trips as stream_trips
 
 
 def _plan(df) -> str:
@@ -43,3 +47,8 @@ def test_route_only_join_forms_no_pairs(spark, sf001):
     plan = _plan(model_reports.route_cluster_join_profile(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert os.path.exists(os.path.join(sf001, "trip_records.parquet"))
+
+
+def test_quality_report_counts_lines_where_they_are_read(spark, sf001):
+    plan = _plan(trip_reports.trip_quality_report(spark, sf001))
+    assert "file_name,start_time,start_station_id" in _scans(plan)
