@@ -14,7 +14,7 @@ from ridedemand.operators.cleaning import birth_year_fill_value, impute_birth_ye
 from ridedemand.operators.ordering import row_positions
 from ridedemand.plans.trip_reports import _trips
 from ridedemand.plans.weather_reports import daily_weather_features
-from ridedemand.session import checkpoint_root, data_path, run_folder
+from ridedemand.session import checkpoint_root, data_path, run_folder, stored
 from ridedemand.sources.predictions import read_predictions
 from ridedemand.sources.sinks import write_named_files
 from ridedemand.sources.trips import read_trip_records, typed_trips
@@ -443,14 +443,15 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast is for the week after the newest week of all data, the same for
     every station, from the station's departures in that newest week (0 if it
     was idle) and the mean weather of the same ISO week in past years.
-    The weekly and weather tables are aggregate-sized (stations x weeks).
+    The weekly and weather tables are aggregate-sized (stations x weeks) and
+    stored, so trips and readings are read once.
     """
     trips = _trips(spark, data_dir)
     week = F.date_trunc("week", "start_ts").cast("date")
     weekly = demand.departures(trips).groupBy(F.col("start_id").alias("station_id"), week.alias("week")).agg(
         F.count(F.lit(1)).cast("double").alias("trips")
     )
-    city = _city(spark, data_dir)
+    weekly, city = stored(weekly, "station-weeks"), stored(_city(spark, data_dir), "city-weather")
     wk_weather = city.groupBy(F.date_trunc("week", "obs_date").cast("date").alias("week")).agg(
         F.avg("temp_c").alias("temp_c"), F.avg("rain_mm").alias("rain_mm")
     )

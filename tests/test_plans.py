@@ -52,3 +52,8 @@ def test_route_only_join_forms_no_pairs(spark, sf001):
 def test_quality_report_counts_lines_where_they_are_read(spark, sf001):
     plan = _plan(trip_reports.trip_quality_report(spark, sf001))
     assert "file_name,start_time,start_station_id" in _scans(plan)
+
+
+@pytest.mark.parametrize("query", [model_reports.station_demand_forecast])
+def test_trips_are_counted_once_and_stored(spark, sf001, query):
+    assert "start_time" not in _plan(query(spark, sf001))
