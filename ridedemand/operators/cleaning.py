@@ -48,7 +48,7 @@ def repeated_trip_lines(raw: DataFrame) -> DataFrame:
     """Trip lines found two or more times anywhere (all 15 fields, nulls equal)."""
     lines = raw.filter(~is_header_line("start_time"))
     return (
-        lines.groupBy(*TRIP_FIELDS)
+        possible_repeats(lines, TRIP_FIELDS).groupBy(*TRIP_FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )

@@ -57,3 +57,12 @@ def test_quality_report_counts_lines_where_they_are_read(spark, sf001):
 @pytest.mark.parametrize("query", [model_reports.station_demand_forecast])
 def test_trips_are_counted_once_and_stored(spark, sf001, query):
     assert "start_time" not in _plan(query(spark, sf001))
+
+
+def test_unique_lines_are_left_out_before_lines_are_compared(spark):
+    lines = spark.range(5000).selectExpr("'f' AS file_name", *[f"cast(id + {i} AS string) AS {c}" for i, c in enumerate(cleaning.TRIP_FIELDS)])
+    copied = lines.unionAll(lines.filter("start_time < '11'"))
+    compared = cleaning.possible_repeats(copied, cleaning.TRIP_FIELDS)
+    copies = lines.filter("start_time < '11'").count()
+    assert 2 * copies <= compared.count() < 2 * copies + 100
+    assert cleaning.repeated_trip_lines(copied).count() == copies
