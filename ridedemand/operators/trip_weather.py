@@ -8,6 +8,7 @@ from ridedemand.functions.codes import FILL_CODES
 from ridedemand.operators.demand import departures
 from ridedemand.operators.series import BUCKET_ROWS, fill_gaps, running_sums
 from ridedemand.operators.weather import fill_sentinel
+from ridedemand.session import stored
 from ridedemand.sources.weather import RAIN_FIELD, TEMP_FIELD, TIME_FIELD
 
 MINUTE = 60_000_000
@@ -86,8 +87,10 @@ def rain_spell_trips(trips: DataFrame, spells: DataFrame) -> DataFrame:
     three running totals at those minutes: trips started, trips on the way,
     and time ridden so far.  No trip is joined to a spell, so the work does
     not grow with the number of weather stations.  The totals have a row for
-    each minute of the calendar at most.
+    each minute of the calendar at most; they and the spells are stored, so
+    trips and readings are read once.
     """
+    spells = stored(spells, "rain-spells")
     t = departures(trips).filter(F.col("stop_ts") > F.col("start_ts"))
     start, stop = wall_micros("start_ts"), wall_micros("stop_ts")
     began, ended = F.floor(start / MINUTE) + 1, F.ceil(stop / MINUTE)  # the first whole minute after the start, from the stop on
@@ -99,6 +102,7 @@ def rain_spell_trips(trips: DataFrame, spells: DataFrame) -> DataFrame:
     minute = lambda c: F.floor(wall_micros(c) / MINUTE).cast("long")
     asked = spells.select(F.explode(F.array(minute("spell_start"), minute("spell_end"))).alias("minute")).select("minute", *[F.lit(0).cast("long").alias(c) for c in ("started", "riding", "ridden")])
     totals = events.unionByName(asked).groupBy("minute").agg(*[F.sum(c).alias(c) for c in ("started", "riding", "ridden")])
+    totals = stored(totals, "trip-minutes")
     totals = running_sums(totals.withColumn("weighted", F.col("riding") * F.col("minute")), ["started", "riding", "ridden", "weighted"], "minute")
     until = (F.col("riding") * F.col("minute") - F.col("weighted")) * 60 + F.col("ridden") / 1_000_000
     totals = totals.select("minute", "started", "riding", until.alias("seconds"))

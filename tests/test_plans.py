@@ -54,7 +54,7 @@ def test_quality_report_counts_lines_where_they_are_read(spark, sf001):
     assert "file_name,start_time,start_station_id" in _scans(plan)
 
 
-@pytest.mark.parametrize("query", [model_reports.station_demand_forecast])
+@pytest.mark.parametrize("query", [model_reports.station_demand_forecast, model_reports.rain_spell_trips])
 def test_trips_are_counted_once_and_stored(spark, sf001, query):
     assert "start_time" not in _plan(query(spark, sf001))
 
