@@ -66,3 +66,12 @@ def test_unique_lines_are_left_out_before_lines_are_compared(spark):
     copies = lines.filter("start_time < '11'").count()
     assert 2 * copies <= compared.count() < 2 * copies + 100
     assert cleaning.repeated_trip_lines(copied).count() == copies
+
+
+@pytest.mark.parametrize("query", [stream_trips.trip_stream_ingest])
+def test_streams_keep_no_trip_lines_in_memory(spark, sf001, monkeypatch, query):
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *a: kept.append(df.columns) or persist(df, *a))
+    assert query(spark, sf001).count() > 0
+    assert not any({"start_time", "start_ts"} & set(columns) for columns in kept)
