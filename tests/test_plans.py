@@ -68,7 +68,7 @@ def test_unique_lines_are_left_out_before_lines_are_compared(spark):
     assert cleaning.repeated_trip_lines(copied).count() == copies
 
 
-@pytest.mark.parametrize("query", [stream_trips.trip_stream_ingest])
+@pytest.mark.parametrize("query", [stream_trips.trip_stream_ingest, stream_trips.streaming_late_trips])
 def test_streams_keep_no_trip_lines_in_memory(spark, sf001, monkeypatch, query):
     frame, kept = type(spark.range(1)), []
     persist = frame.persist
