@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridedemand.functions.calendar import iso_week, iso_year, is_weekday
 from ridedemand.operators.ordering import row_positions
-
+from ridedemand.session import stored
 
 def departures(trips: DataFrame) -> DataFrame:
     """Trips with a parsed start time and a start station id (the counted trips)."""
@@ -402,7 +402,7 @@ def station_directory(trips: DataFrame) -> DataFrame:
     Each trip gives two sightings (its start and its end station) dated by the
     trip's start; both come out of one pass over the trips.  Coordinates of 0
     count as unknown.  Sightings are first collapsed per (station, name,
-    coordinates), which is small, and the entry is built from that.
+    coordinates), which is small and stored, and the entry is built from that.
     """
     def _coord(c):
         return F.when(F.col(c) != 0, F.col(c))
@@ -421,6 +421,7 @@ def station_directory(trips: DataFrame) -> DataFrame:
     grouped = seen.groupBy("station_id", "name", "lat", "lon").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
+    grouped = stored(grouped, "station-sightings")
     ids = grouped.groupBy("station_id").agg(
         F.min("first").alias("first_seen"),
         F.max("last").alias("last_seen"),

@@ -412,6 +412,7 @@ def neighbourhood_growth(spark: SparkSession, data_dir: str, cell_deg: float = 0
         .groupBy(F.col("start_id").alias("station_id"), (F.year("start_ts") * 12 + F.month("start_ts") - 1).alias("m"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
+    monthly, cells = stored(monthly, "station-months"), stored(cells, "station-cells")
     per_cell = monthly.join(cells, "station_id").groupBy("cell_lat", "cell_lon", "m").agg(F.sum("trips").alias("trips"))
     newest = monthly.agg(F.max("m").alias("newest"))
     sums = per_cell.groupBy("cell_lat", "cell_lon").agg(

@@ -54,7 +54,7 @@ def test_quality_report_counts_lines_where_they_are_read(spark, sf001):
     assert "file_name,start_time,start_station_id" in _scans(plan)
 
 
-@pytest.mark.parametrize("query", [model_reports.station_demand_forecast, model_reports.rain_spell_trips])
+@pytest.mark.parametrize("query", [model_reports.station_demand_forecast, model_reports.rain_spell_trips, trip_reports.station_directory])
 def test_trips_are_counted_once_and_stored(spark, sf001, query):
     assert "start_time" not in _plan(query(spark, sf001))
 
@@ -75,3 +75,10 @@ def test_streams_keep_no_trip_lines_in_memory(spark, sf001, monkeypatch, query):
     monkeypatch.setattr(frame, "persist", lambda df, *a: kept.append(df.columns) or persist(df, *a))
     assert query(spark, sf001).count() > 0
     assert not any({"start_time", "start_ts"} & set(columns) for columns in kept)
+
+
+def test_growth_reads_no_trips_after_its_counts(spark, sf001, monkeypatch):
+    plans, ranked = [], model_reports.row_positions
+    monkeypatch.setattr(model_reports, "row_positions", lambda df, *a, **k: plans.append(_plan(df)) or ranked(df, *a, **k))
+    model_reports.neighbourhood_growth(spark, sf001)
+    assert len(plans) == 1 and "start_time" not in plans[0]
