@@ -15,6 +15,10 @@ from ridedemand.functions.calendar import iso_week, iso_year, is_weekday
 from ridedemand.operators.ordering import row_positions
 from ridedemand.session import stored
 
+#: Trips that one task sorts at a time for the subtotals.
+TASK_ROWS = 1 << 18
+
+
 def departures(trips: DataFrame) -> DataFrame:
     """Trips with a parsed start time and a start station id (the counted trips)."""
     return trips.filter(F.col("start_ts").isNotNull() & F.col("start_id").isNotNull())
@@ -313,21 +317,33 @@ def demand_subtotals(trips: DataFrame) -> DataFrame:
 
     All lines but header lines count.  A pooled column is null and marked in
     ``all_stations``, ``all_years`` or ``all_months``, which tells it from an
-    unreadable value.  Trips are first counted per station, month and bike, so
-    only those counts are repeated for the eight ways.
+    unreadable value.  Trips are first counted per station, month and bike.
+    For each way, a bike counts on the first of its rows with equal kept
+    values; these marks can be summed, so only one row per station and month
+    is repeated for the eight ways.
     """
     kept = ["station_id", "year", "month"]
-    per_bike = (
-        trips.filter(~F.col("is_header"))
-        .groupBy(F.col("start_id").alias("station_id"), F.year("start_ts").alias("year"), F.month("start_ts").alias("month"), "bike")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    ways = [[c for i, c in enumerate(kept) if way >> i & 1] for way in range(8)]
-    pooled = [F.grouping(c).cast("boolean").alias(a) for c, a in zip(kept, ("all_stations", "all_years", "all_months"))]
-    totals = per_bike.groupingSets([[F.col(c) for c in (*way, "bike")] for way in ways], *kept, "bike").agg(F.sum("n").alias("n"), *pooled)
-    return totals.groupBy(*kept, "all_stations", "all_years", "all_months").agg(
-        F.sum("n").alias("trips"), F.count("bike").alias("bikes")
-    )
+    parts = trips.count() // TASK_ROWS + 1  # a task's memory stays the same however many trips there are
+    lines = trips.filter(~F.col("is_header")).select(
+        F.col("start_id").alias("station_id"), F.year("start_ts").alias("year"), F.month("start_ts").alias("month"), "bike"
+    )
+    rows = lines.repartition(parts, *kept, "bike").groupBy(*kept, "bike").agg(F.count(F.lit(1)).alias("n")).repartition(parts, "bike")
+    # Bit w of ``firsts`` is the mark for way w.  Three sort orders serve all ways: each keeps the first columns of one.
+    rows = rows.withColumn("firsts", F.lit(1 << 7))
+    for order, lengths in ((kept, (0, 1, 2)), (["year", "month", "station_id"], (1, 2)), (["month", "station_id", "year"], (1, 2))):
+        for n in lengths:
+            way = sum(1 << kept.index(c) for c in order[:n])
+            place = F.row_number().over(Window.partitionBy("bike", *order[:n]).orderBy(*order[n:]))
+            rows = rows.withColumn("firsts", F.col("firsts") + F.when(place == 1, 1 << way).otherwise(0))
+    first = lambda way: F.col("bike").isNotNull() & (F.col("firsts").bitwiseAND(1 << way) != 0)
+    months = rows.groupBy(*kept).agg(F.sum("n").alias("n"), *[F.count_if(first(way)).alias(f"bikes{way}") for way in range(8)])
+    ways = [[F.col(c) for i, c in enumerate(kept) if way >> i & 1] for way in range(8)]
+    pooled = ("all_stations", "all_years", "all_months")
+    totals = months.groupingSets(ways, *kept).agg(
+        *[F.sum(c).alias(c) for c in ("n", *[f"bikes{way}" for way in range(8)])], *[F.grouping(c).cast("boolean").alias(a) for c, a in zip(kept, pooled)]
+    )
+    way = sum((F.when(F.col(a), 0).otherwise(1 << i) for i, a in enumerate(pooled)), F.lit(0))
+    return totals.select(*kept, *pooled, F.col("n").alias("trips"), F.get(F.array(*[f"bikes{w}" for w in range(8)]), way).alias("bikes"))
 
 
 def trip_duration_ranks(trips: DataFrame) -> DataFrame:

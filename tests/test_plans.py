@@ -82,3 +82,8 @@ def test_growth_reads_no_trips_after_its_counts(spark, sf001, monkeypatch):
     monkeypatch.setattr(model_reports, "row_positions", lambda df, *a, **k: plans.append(_plan(df)) or ranked(df, *a, **k))
     model_reports.neighbourhood_growth(spark, sf001)
     assert len(plans) == 1 and "start_time" not in plans[0]
+
+
+def test_subtotals_repeat_no_row_of_a_bike(spark, sf001):
+    expands = re.findall(r"Expand .*", _plan(trip_reports.demand_subtotals(spark, sf001)))
+    assert expands and not any(re.search(r"\bbike#", line) for line in expands)
